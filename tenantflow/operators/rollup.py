@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.functions import expr as X
+from tenantflow.operators import joins
 
 ROLLUP_MEASURES = [
     "request_count",
@@ -87,3 +88,91 @@ def trailing_window(
         & (t >= F.lit(first_minute))
         & (F.date_trunc("minute", t) > F.lit(cutoff))
     )
+
+
+# ---------------------------------------------------------------------------
+# Incremental rollup with a stored high-water mark
+# ---------------------------------------------------------------------------
+
+# The mark before any run: earlier than all data.
+INITIAL_MARK = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def read_mark(spark, mark_path: str) -> dt.datetime:
+    """The stored mark (first minute not yet rolled up), or ``INITIAL_MARK``."""
+    try:
+        row = spark.read.parquet(mark_path).first()
+    except Exception as exc:  # no mark table yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return INITIAL_MARK
+        raise
+    return row["mark"].astimezone(dt.timezone.utc) if row else INITIAL_MARK
+
+
+def write_mark(spark, mark_path: str, mark: dt.datetime) -> None:
+    spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("overwrite").parquet(mark_path)
+
+
+def run_id(mark: dt.datetime) -> str:
+    return mark.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M")
+
+
+def rollup_runs(
+    spark,
+    requests: DataFrame,
+    rollup_path: str,
+    mark_path: str,
+    run_times: list[dt.datetime],
+) -> dt.datetime:
+    """Run the minute rollup at each of ``run_times`` (ascending), continuing from the
+    stored mark, and return the new mark.
+
+    Run i sees rows received by r_i and rolls up the closed minutes in
+    [mark_{i-1}, floor_minute(r_i)); rows that arrive after their minute was rolled up are
+    never added. All runs of one call are computed in a single Spark job: each distinct
+    minute is mapped to its run (a table bounded by the time span, not the rows) and joined
+    back. Each run's output is one partition named by its starting mark, overwritten on a
+    rerun; the mark is written only after the data, so a crash between the two repeats the
+    same partitions.
+    """
+    start = read_mark(spark, mark_path)
+    runs, lo = [], start
+    for r in run_times:
+        end = r.astimezone(dt.timezone.utc).replace(second=0, microsecond=0)
+        if end > lo:
+            runs.append((lo, end, r.astimezone(dt.timezone.utc), run_id(lo)))
+            lo = end
+    if not runs:
+        return start
+    runs_df = spark.createDataFrame(runs, "run_mark timestamp, run_end timestamp, run_time timestamp, run_id string")
+    t = F.col("ingest_time")
+    window = requests.where((t >= F.lit(start)) & (t < F.lit(lo))).withColumn(
+        "minute_start", F.date_trunc("minute", t)
+    )
+    minutes = window.select("minute_start").distinct()
+    mapping = minutes.join(
+        F.broadcast(runs_df),
+        (F.col("minute_start") >= F.col("run_mark")) & (F.col("minute_start") < F.col("run_end")),
+    )
+    counted = window.join(joins.broadcast_if_small(mapping), "minute_start").where(
+        F.col("received_at") <= F.col("run_time")
+    )
+    out = with_mean(
+        counted.groupBy("site_id", "minute_start", "run_mark", "run_id").agg(*measures())
+    )
+    (
+        out.repartition("run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(rollup_path)
+    )
+    write_mark(spark, mark_path, lo)
+    return lo
+
+
+def apply_repairs(rollup: DataFrame, repairs: DataFrame, keys=("site_id", "minute_start")) -> DataFrame:
+    """Replace the rollup rows of the repaired minutes by their recomputed rows."""
+    keys = list(keys)
+    kept = rollup.join(repairs.select(*keys), keys, "left_anti")
+    return kept.unionByName(repairs.select(*rollup.columns))
