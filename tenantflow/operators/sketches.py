@@ -34,3 +34,36 @@ def hll_merge(sketch: str | Column, rsd: float = 0.005) -> Column:
 def hll_estimate(sketch: str | Column) -> Column:
     c = F.col(sketch) if isinstance(sketch, str) else sketch
     return F.hll_sketch_estimate(c)
+
+
+def kll_sketch(col: str | Column, k: int = 1000) -> Column:
+    """Aggregate: KLL quantile sketch of a bigint column; rank error shrinks as k grows
+    (about 0.5% of rows at k=1000)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.kll_sketch_agg_bigint(c.cast("bigint"), k)
+
+
+def kll_merge(sketch: str | Column) -> Column:
+    c = F.col(sketch) if isinstance(sketch, str) else sketch
+    return F.kll_merge_agg_bigint(c)
+
+
+def kll_quantile(sketch: str | Column, q: float) -> Column:
+    c = F.col(sketch) if isinstance(sketch, str) else sketch
+    return F.kll_sketch_get_quantile_bigint(c, F.lit(q))
+
+
+def top_k_state(col: str | Column, tracked: int = 10000) -> Column:
+    """Aggregate: mergeable frequent-item state tracking up to ``tracked`` items."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.expr(f"approx_top_k_accumulate({c._jc.toString()}, {int(tracked)})")
+
+
+def top_k_combine(state: str) -> Column:
+    """Aggregate: merge stored frequent-item states."""
+    return F.expr(f"approx_top_k_combine({state})")
+
+
+def top_k_estimate(state: str, k: int) -> Column:
+    """The k most frequent items of a state with estimated counts: array<struct<item, count>>."""
+    return F.expr(f"approx_top_k_estimate({state}, {int(k)})")
