@@ -535,3 +535,36 @@ SELECT id AS click_id, company_id, arg_max(addrs, plen) AS addrs, max(plen) AS p
        arg_max(latlon, plen).lon AS lon, arg_max(latlon, plen).lat AS lat
 FROM g GROUP BY 1, 2
 """
+
+
+def _click_summary(tenant, batches):
+    """Example per-tenant code: clicks, distinct ads and spend, accumulated batch by batch."""
+    import pandas as pd
+
+    clicks, ads, spend = 0, set(), 0.0
+    for b in batches:
+        clicks += len(b)
+        ads.update(b["ad_id"].dropna().tolist())
+        spend += float(b["cost_per_click_usd"].dropna().astype(float).sum())
+    yield pd.DataFrame(
+        {"company_id": [tenant], "clicks": [clicks], "distinct_ads": [len(ads)], "spend": [spend]}
+    )
+
+
+def apply_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run user code over each tenant's click rows beside them: here a per-tenant summary
+    computed incrementally over the tenant's batches."""
+    from tenantflow.operators.per_tenant import apply_per_tenant as run
+
+    clicks = _t(spark, tables_dir, "ad_clicks").select("company_id", "ad_id", "cost_per_click_usd")
+    return run(
+        clicks, "company_id", _click_summary,
+        "company_id long, clicks long, distinct_ads long, spend double",
+    )
+
+
+APPLY_PER_TENANT_SQL = """
+SELECT company_id, count(*) AS clicks, count(DISTINCT ad_id) AS distinct_ads,
+       coalesce(sum(CAST(cost_per_click_usd AS DOUBLE)), 0) AS spend
+FROM ad_clicks GROUP BY 1
+"""
