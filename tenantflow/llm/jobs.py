@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.llm import byte_bpe, jaccard, language, packing, quality, token_counts, topk, url_filter
+from tenantflow.llm import byte_bpe, jaccard, language, packing, quality, substrings, token_counts, topk, url_filter
 from tenantflow.session import prepare
 
 
@@ -82,3 +82,8 @@ def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document under links between those that share 90 % of their 3-word runs."""
     return jaccard.join_similar(_table(spark, tables_dir, "documents"), jaccard.Similarity(words=3, percent=90))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document also holds, nearly or exactly."""
+    return substrings.repeated_passages(_table(spark, tables_dir, "documents"))
