@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words
+from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -33,7 +33,6 @@ FUNCTIONS = 5
 ENOUGH = 2
 #: Documents that are compared with the same first document in one task.
 COMPARED_TOGETHER = 1000
-_LAST = np.uint64((1 << 64) - 1)
 FOUND = "doc bigint, first bigint, start_word bigint, n_words bigint, similarity double"
 
 
@@ -42,22 +41,36 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return shingles(hash_words(words), counts, WORDS)
 
 
-def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+def compact_windows(hashes: np.ndarray, width: int) -> tuple[list[int], list[int], list[int]]:
     """Start, place of the smallest hash, and stop of all compact windows of at least ``width``.
 
-    The Cartesian trees of all texts are built side by side, a level at a time.
+    Zeros in ``hashes`` end texts, and the first and last are zeros; no window crosses one. Only a
+    hash that is the smallest of ``width`` in a row roots a window so wide, and so do the hashes
+    that bound it. The Cartesian tree is built over those alone.
     """
-    keyed = np.append((hashes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(hashes), dtype=np.uint64), _LAST)
-    found = [(np.empty(0, np.int64),) * 3]
-    while True:
-        wide = stops - starts >= width
-        starts, stops = starts[wide], stops[wide]
-        if not len(starts):
-            return tuple(map(np.concatenate, zip(*found, strict=True)))
-        least = np.minimum.reduceat(keyed, np.ravel([starts, stops], "F"))[::2]
-        at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        found.append((starts, at, stops))
-        starts, stops = np.concatenate([starts, at + 1]), np.concatenate([at, stops])
+    place = np.uint64(0xFFFFFFFF)
+    least, size = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), 1
+    if len(least) < width:
+        return [], [], []
+    while 2 * size <= width:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    if size < width:
+        least = np.minimum(least[: size - width], least[width - size :])
+    roots = least[np.append(True, least[1:] != least[:-1])]
+    starts, places, stops = [], [], []
+    open_: list[tuple[int, int, int]] = []  # value, place and start of windows not yet ended
+    for value, at in zip(roots.tolist(), (roots & place).tolist(), strict=True):
+        start = open_[-1][1] + 1 if open_ else at
+        while open_ and open_[-1][0] > value:
+            _, root, start = open_.pop()
+            if at - start >= width:
+                starts.append(start)
+                places.append(root)
+                stops.append(at)
+        open_.append((value, at, start))
+        if value < 1 << 32:  # the end of a text
+            open_ = open_[-1:]
+    return starts, places, stops
 
 
 def text_windows(texts: pa.Array) -> pa.Array:
@@ -65,17 +78,18 @@ def text_windows(texts: pa.Array) -> pa.Array:
     out = []
     for part in slices(texts):
         grams, counts = text_grams(part.to_pylist())
-        ends = np.cumsum(counts)
+        firsts = np.cumsum(counts + 1) - counts  # of each text, after the zero in front of it
+        grams = np.append(np.insert(grams, firsts - np.arange(1, len(counts) + 1), 0), np.uint64(0))
         made = []
         for function in range(FUNCTIONS):
-            hashes = mix(grams + np.uint64(function + 1))
-            start, at, stop = compact_windows(hashes, ends - counts, ends, MIN_WORDS - WORDS + 1)
+            hashes = np.where(grams, mix(grams + np.uint64(function + 1)) | np.uint64(1 << 32), np.uint64(0))
+            start, at, stop = (np.array(x, np.int64) for x in compact_windows(hashes, MIN_WORDS - WORDS + 1))
             made.append((start, stop, (hashes[at] & ~np.uint64(7)) | np.uint64(function)))
         start, stop, key = map(np.concatenate, zip(*made, strict=True))
-        text = np.searchsorted(ends, start, side="right")
+        text = np.searchsorted(firsts, start, side="right") - 1
         order = np.argsort(text, kind="stable")
         start, stop, key, text = (x[order] for x in (start, stop, key, text))
-        first = (ends - counts)[text]
+        first = firsts[text]
         windows = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array((start - first).astype(np.int32)), pa.array((stop - first).astype(np.int32))], ["key", "start", "stop"])
         offsets = np.cumsum([0, *np.bincount(text, minlength=len(part))])
         out.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), windows))
@@ -138,10 +152,11 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     windows = windows.select("doc", "w.*")
     first = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
     met = windows.withColumn("first", first).where("doc <> first")
-    pairs = (
+    pairs = stored(
         met.groupBy("doc", "first")
         .agg(F.collect_list(F.struct(F.col("key").bitwiseAND(7).alias("function"), "start", "stop")).alias("windows"))
-        .where(F.size(F.array_distinct("windows.function")) >= ENOUGH)
+        .where(F.size(F.array_distinct("windows.function")) >= ENOUGH),
+        "passage-pairs",
     )
     parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
     dealt = pairs.join(parts, "first").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))
