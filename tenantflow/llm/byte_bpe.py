@@ -142,8 +142,9 @@ class Codec:
         self.vocabulary, self.split = Vocabulary(path), regex.compile(PATTERN)
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and each chunk's offsets."""
         found = [self.split.findall(c) for c in chunks]
-        matches = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+        matches = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
         ids, offsets = take_runs(*merge_matches(matches.dictionary, self.vocabulary), matches.indices.to_numpy())
         return ids, offsets[np.cumsum([0, *map(len, found)])]
 
@@ -190,30 +191,19 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, scaled, pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def encoder(path: str):
-    """Column function: the ids of a text as binary, unsigned little-endian 32-bit integers."""
+def coder(path: str):
+    """Column function: a text's ``ids``, and the bytes that they decode to as ``decoded``.
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(texts, 8 << 20):
-            ids, offsets = codec(path).encode(part)
-            out.append(_binary(ids.astype("<u4"), offsets))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
-
-    return encode
-
-
-def decoder(path: str):
-    """Column function: the bytes that ids (as ``encoder`` gives them) stand for."""
+    The ids are binary: unsigned little-endian 32-bit integers.
+    """
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def code(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices(ids, 8 << 20):
-            rows = part.to_pylist()
-            values = np.frombuffer(b"".join(r or b"" for r in rows), "<u4").astype(np.int64)
-            out.append(_binary(*codec(path).decode(values, np.cumsum([0, *(len(r or b"") // 4 for r in rows)]))))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+        for part in slices(texts, 6 << 20):
+            ids, offsets = codec(path).encode(part)
+            decoded = _binary(*codec(path).decode(ids, offsets))
+            out.append(pa.StructArray.from_arrays([_binary(ids.astype("<u4"), offsets), decoded], ["ids", "decoded"]))
+        return pa.concat_arrays(out)
 
-    return decode
+    return code

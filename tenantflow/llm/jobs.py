@@ -72,10 +72,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     path = _file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    coded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encoder(path)("text").alias("ids"))
-    decoded = coded.withColumn("decoded", byte_bpe.decoder(path)("ids"))
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.coder(path)("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
