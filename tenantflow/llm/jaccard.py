@@ -100,24 +100,36 @@ def segment_keys(found: np.ndarray, counts: np.ndarray, like: Similarity) -> lis
 
 
 def set_digests(like: Similarity):
-    """Column function: size and 128-bit digest of a text's set, and its segments' keys."""
+    """Column function: the size and a 128-bit digest of a text's set."""
 
-    @F.arrow_udf("struct<n:bigint,high:bigint,low:bigint,keys:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,high:bigint,low:bigint>")
     def digest(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
             found, counts = gram_sets(part.to_pylist(), like.words)
             ends = np.cumsum(counts)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(k)))]) for k in (1, 2)]
-            high, low = ((s[ends] - s[ends - counts]).view(np.int64) for s in sums)
-            keys = segment_keys(found, counts, like)
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
-            out.append(pa.StructArray.from_arrays([pa.array(counts), pa.array(high), pa.array(low), lists], ["n", "high", "low", "keys"]))
+            columns = [counts, *((s[ends] - s[ends - counts]).view(np.int64) for s in sums)]
+            out.append(pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n", "high", "low"]))
         return pa.concat_arrays(out)
 
     return digest
 
 
+def set_segments(like: Similarity):
+    """Column function: the keys of the segments of a text's set."""
+
+    @F.arrow_udf("array<bigint>")
+    def segments(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts):
+            keys = segment_keys(*gram_sets(part.to_pylist(), like.words), like)
+            out.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys))))
+        return pa.concat_arrays(out)
+
+    return segments
+
+
 class Cluster:
     """The sets of some documents, their inverted lists, and the components found so far."""
 
@@ -196,14 +208,14 @@ def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "do
     """``<id>, n_shingles, component_id`` for every row: the smallest id reachable by links."""
     texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
     sets = stored(texts.select("doc", set_digests(like)("text").alias("set")).select("doc", "set.*"), "gram-sets")
-    classes = stored(
-        sets.where("n > 0").groupBy("high", "low").agg(F.min("doc").alias("first"), F.first("n").alias("n"), F.first("keys").alias("keys")),
-        "gram-classes",
-    )
-    keyed = classes.where("first IS NOT NULL").select("first", F.explode("keys").alias("key"))
-    lowest = F.first("first").over(Window.partitionBy("key").orderBy("first"))
-    meetings = keyed.select(F.col("first").alias("a"), lowest.alias("b")).where("a <> b")
-    clusters = components(meetings)
+    classes = stored(sets.where("n > 0").groupBy("high", "low").agg(F.min("doc").alias("first"), F.first("n").alias("n")), "gram-classes")
+    keyed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(set_segments(like)("text")).alias("key"))
+    lowest = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
+    meetings = keyed.select(F.col("doc").alias("a"), lowest.alias("b")).where("a <> b").distinct()
+    # Only the first document of each class goes on; a segment's lowest document is always one.
+    copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select(F.col("doc").alias("a"))
+    copies = copies.distinct().join(classes.select(F.col("first").alias("a")), "a", "left_anti")
+    clusters = components(meetings.join(copies, "a", "left_anti"))
 
     members = clusters.join(classes.select(F.col("first").alias("node"), "n"), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / CHUNK_GRAMS).cast("int").alias("chunks"))
