@@ -77,7 +77,7 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndar
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
     rolled, left = np.zeros(len(hashes), np.uint64), counts[owner] - place
     for k in range(size):
-        n = len(hashes) - k
+        n = max(0, len(hashes) - k)
         inside = left[:n] > k
         rolled[:n] = np.where(inside, mix(rolled[:n] + hashes[k:] + np.uint64(k + 1)), rolled[:n])
     keep = (left >= size) | (place == 0)
