@@ -1,6 +1,5 @@
 """Join operators that Spark does not offer as one call.
 
-* ``broadcast_if_small`` - broadcast a side only after checking its row count.
 * ``not_in``             - SQL's null-aware ``NOT IN`` as an anti join.
 * ``network_join``       - attach every IPv4 network that strictly contains an address,
   as an equi-join on (prefix length, masked address) instead of a range join.
@@ -14,17 +13,6 @@ from pyspark.sql import functions as F
 
 from tenantflow.functions import expr as X
 
-# Largest side, in rows, that a job will broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows; otherwise leave it to
-    a shuffle join. The check reads one row past the limit, never the whole side."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key is NOT IN the keys of ``right``, with SQL's meaning.
 
@@ -94,7 +82,7 @@ def network_join(
         .drop("__probe")
     )
     nets = networks.where(F.col("prefix_len").isin(lengths))
-    nets = broadcast_if_small(nets)
+    nets = (nets)
     joined = expanded.join(
         nets,
         (F.col("__prefix_len") == nets["prefix_len"]) & (F.col("__network") == nets["network"]),

@@ -36,7 +36,7 @@ def apply_per_tenant(
             def tenant_parts(first=first, tenant=tenant, following=following):
                 yield first
                 for t, p in parts:
-                    if t != tenant:
+                    if t != tenant and not (pd.isna(t) and pd.isna(tenant)):
                         following["next"] = (t, p)
                         return
                     yield p

@@ -154,7 +154,7 @@ def rollup_runs(
         F.broadcast(runs_df),
         (F.col("minute_start") >= F.col("run_mark")) & (F.col("minute_start") < F.col("run_end")),
     )
-    counted = window.join(joins.broadcast_if_small(mapping), "minute_start").where(
+    counted = window.join((mapping), "minute_start").where(
         F.col("received_at") <= F.col("run_time")
     )
     out = with_mean(

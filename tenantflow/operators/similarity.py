@@ -35,7 +35,7 @@ def jaccard_pairs(sets: DataFrame, id_col: str, tokens_col: str, threshold: floa
         "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok"))
     )
     prefix = ranked.where(
-        F.col("pos") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+        F.col("pos") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - 1e-9) + 1
     ).select("id", "tok")
     a, b = prefix.alias("a"), prefix.alias("b")
     cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.id") < F.col("b.id"))).select(

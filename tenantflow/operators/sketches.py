@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 def hll_lg_k(rsd: float) -> int:
     """Register-count exponent whose standard error (about 1.04 / sqrt(2^k)) is at most rsd."""
     k = math.ceil(math.log2((1.04 / rsd) ** 2))
-    return max(4, min(21, k))
+    if k > 21:
+        raise ValueError(f"a relative error of {rsd} needs more registers than a sketch can have")
+    return max(4, k)
 
 
 def hll_sketch(col: str | Column, rsd: float = 0.005) -> Column:

@@ -206,16 +206,12 @@ def distinct_visitors_approx(
 def sample_requests(spark: SparkSession, tables_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly min(n, rows) rows.
 
-    Rows are ranked by a seeded hash of their content and position within the input file
-    and the n smallest kept; a top-n needs no full sort, and the choice does not depend on
-    how Spark splits the input.
+    Rows are ranked by a seeded hash of their content and the n smallest kept; a top-n needs no
+    full sort, and the choice does not depend on where or how the rows are stored.
     """
-    r = requests(spark, tables_dir).select(
-        "site_id", "ingest_time", "url", F.col("_metadata.file_path").alias("_f"),
-        F.col("_metadata.row_index").alias("_i"),
-    )
-    key = F.xxhash64(F.lit(seed), "_f", "_i")
-    return r.orderBy(key, "_f", "_i").limit(n).select("site_id", "ingest_time", "url")
+    r = requests(spark, tables_dir)
+    key = F.xxhash64(F.lit(seed), *r.columns)
+    return r.orderBy(key, *r.columns).limit(n).select("site_id", "ingest_time", "url")
 
 
 SIZE_PRETTY_SQL = """

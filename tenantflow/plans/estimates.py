@@ -68,7 +68,7 @@ def latency_quantiles(spark: SparkSession, tables_dir: str, k: int = 1000) -> Da
     bounds.write.parquet(bounds_path)
     bounds = spark.read.parquet(bounds_path)
     lat = F.col("response_time_msec")
-    inner = r.join(joins.broadcast_if_small(bounds.select("site_id", "p05", "p95")), "site_id").where(
+    inner = r.join((bounds.select("site_id", "p05", "p95")), "site_id").where(
         (lat >= F.col("p05")) & (lat <= F.col("p95"))
     )
     trimmed = inner.groupBy("site_id").agg(F.avg(lat).alias("trimmed_mean"))

@@ -178,7 +178,7 @@ def delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = mutate.delete_where(r, F.col("status_code") >= 500)
     path = session.scratch_path(spark, "http_requests_deleted")
     kept.write.partitionBy("site_id").parquet(path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(kept.schema).parquet(path).select(
         F.col("site_id").cast("int").alias("site_id"), "ingest_time", "url", "status_code"
     )
 

@@ -141,7 +141,7 @@ def expire_partitions(
         if end <= cutoff:
             fp = jvm.org.apache.hadoop.fs.Path(folder)
             fp.getFileSystem(hconf).delete(fp, True)
-    return spark.read.parquet(path).select("site_id", "ingest_time", "url", "status_code")
+    return spark.read.schema(requests.schema).parquet(path).select("site_id", "ingest_time", "url", "status_code")
 
 
 EXPIRE_PARTITIONS_SQL = """

@@ -80,7 +80,7 @@ def tenant_stats(
 
 # Patterns of the statement normaliser: quoted literals (with doubled quotes inside),
 # standalone numbers, and runs of white space.
-QUOTED_LITERAL = r"'(?:[^']|'')*'"
+QUOTED_LITERAL = r"(?:'[^']*+')++"
 STANDALONE_NUMBER = r"\b\d+(?:\.\d+)?\b"
 
 STATEMENT_STATS_SQL = r"""
