@@ -63,7 +63,7 @@ def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("lang").dictionary_encode()
         done = 0
-        for part in slices(batch.column("text"), 8 << 20):
+        for part in slices(batch.column("text")):
             kinds = names.indices.slice(done, len(part)).to_numpy(zero_copy_only=False)
             done += len(part)
             hashed, owner, _ = grams(part)
