@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.functions import expr as X
-from tenantflow.operators import joins
 
 ROLLUP_MEASURES = [
     "request_count",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantflow import session
 from tenantflow.functions import expr as X
 from tenantflow.functions import times
-from tenantflow.operators import joins, sketches
+from tenantflow.operators import sketches
 from tenantflow.sources.tables import read_table
 
 
