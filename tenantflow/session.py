@@ -15,6 +15,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Python functions get long texts a few megabytes at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608b",
 }
 
 
