@@ -14,15 +14,15 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantflow.session import scratch_path
+from tenantflow.session import prepare, scratch_path
 
 #: Bytes of text that one step turns into numpy arrays at a time (one longer text still goes whole).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: its lineage ends there."""
-    spark: SparkSession = df.sparkSession
+    spark: SparkSession = prepare(df.sparkSession)
     path = scratch_path(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
