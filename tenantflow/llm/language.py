@@ -33,7 +33,7 @@ UNKNOWN = "und"
 @cache
 def letters() -> np.ndarray:
     """By code point: the lower-case letter, or a space for what is no letter."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(0x110000)], np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 32 for c in map(chr, range(0x110000))), np.uint32, 0x110000)
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,18 @@ class TextTokenizer:
     """
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.added = [t["content"] for t in spec["added_tokens"]]
         to_byte = {letter: byte for byte, letter in byte_letters().items()}
         ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in self.added}
         self.fast = tiktoken.Encoding("file", pat_str=PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S"), mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_file(path)
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """Read only where a text needs it, as it takes more memory than the rest."""
+        return Tokenizer.from_file(self.path)
 
     def __call__(self, text: str) -> np.ndarray:
         if any(a in text for a in self.added):
