@@ -151,9 +151,17 @@ def key_candidates(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def compact(df: DataFrame, path: str, rows_per_file: int) -> DataFrame:
-    """Rewrite ``df`` into about ceil(rows / rows_per_file) files of at most
-    ``rows_per_file`` rows each."""
-    n = df.count()
-    files = max(1, math.ceil(n / rows_per_file))
-    df.repartition(files).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Rewrite ``df``, a table read from files, into ceil(rows / rows_per_file) files of at most
+    ``rows_per_file`` rows each.
+
+    Rows are numbered without a gap (their place in their scan task, after the rows of the tasks
+    before it), and each run of ``rows_per_file`` numbers becomes one file.
+    """
+    placed = df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_id", 33))
+    tasks = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("n"))
+    before = tasks.select("_task", (F.sum("n").over(Window.orderBy("_task")) - F.col("n")).alias("_before"))
+    number = F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)
+    files = max(1, math.ceil(df.count() / rows_per_file))
+    numbered = placed.join(before, "_task").withColumn("_file", F.floor(number / rows_per_file).cast("int"))
+    numbered.repartitionById(files, "_file").select(df.columns).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

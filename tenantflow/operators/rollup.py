@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,18 +99,23 @@ INITIAL_MARK = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def read_mark(spark, mark_path: str) -> dt.datetime:
-    """The stored mark (first minute not yet rolled up), or ``INITIAL_MARK``."""
+    """The stored mark (first minute not yet rolled up), or ``INITIAL_MARK``.
+
+    Marks only move forward, so the greatest is the current one.
+    """
     try:
-        row = spark.read.parquet(mark_path).first()
-    except Exception as exc:  # no mark table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return INITIAL_MARK
-        raise
-    return row["mark"].astimezone(dt.timezone.utc) if row else INITIAL_MARK
+        row = spark.read.schema("mark timestamp").parquet(f"{mark_path}/*").agg(F.max("mark").alias("mark")).first()
+    except AnalysisException as exc:  # no mark written yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return INITIAL_MARK
+    return row["mark"].astimezone(dt.timezone.utc) if row["mark"] else INITIAL_MARK
 
 
 def write_mark(spark, mark_path: str, mark: dt.datetime) -> None:
-    spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("overwrite").parquet(mark_path)
+    """Store the mark as a one-row table in a folder of its own; a crash leaves the one before in force."""
+    row = spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1)
+    row.write.mode("overwrite").parquet(f"{mark_path}/{run_id(mark)}")
 
 
 def run_id(mark: dt.datetime) -> str:
@@ -160,7 +166,7 @@ def rollup_runs(
         counted.groupBy("site_id", "minute_start", "run_mark", "run_id").agg(*measures())
     )
     (
-        out.repartition("run_id")
+        out.hint("rebalance", "run_id")  # a long run is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
