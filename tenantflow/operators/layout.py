@@ -59,7 +59,7 @@ def isolate_tenant(df: DataFrame, column: str, tenant, path: str) -> DataFrame:
     """Write ``df`` partitioned by ``storage_group``: the tenant's id as text for its rows,
     'shared' for all others."""
     group = F.when(F.col(column) == F.lit(tenant), F.lit(str(tenant))).otherwise(F.lit("shared"))
-    df.withColumn("storage_group", group).repartition("storage_group").write.partitionBy(
+    df.withColumn("storage_group", group).hint("rebalance", "storage_group").write.partitionBy(
         "storage_group"
     ).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -68,20 +68,16 @@ def isolate_tenant(df: DataFrame, column: str, tenant, path: str) -> DataFrame:
 def split_by_tenant(df: DataFrame, column: str, path: str) -> DataFrame:
     """One folder (table) per non-NULL tenant under ``path``; returns rows per tenant read
     from the written folders."""
-    df.where(F.col(column).isNotNull()).repartition(column).write.partitionBy(column).parquet(path)
+    df.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.groupBy(F.col(column).cast("bigint").alias(column)).agg(
         F.count(F.lit(1)).alias("row_count")
     )
 
 
-def union_tenants(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Union of per-tenant tables; columns a table lacks come back NULL."""
-    out = None
-    for p in paths:
-        df = spark.read.parquet(p)
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+def union_tenants(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The tenants' tables under ``path`` as one again; columns a table lacks come back NULL."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def folder_sizes(df: DataFrame) -> DataFrame:

@@ -66,12 +66,19 @@ def visible_to_roles(df: DataFrame, roles: Iterable[str], policies: Mapping[str,
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
-def write_violations(batch: DataFrame, tenant: object, column: str = "company_id") -> DataFrame:
-    """Batch rows a writer in ``tenant`` may not write: another tenant's or a NULL tenant."""
-    reason = F.when(F.col(column).isNull(), "null_tenant").when(
-        F.col(column) != F.lit(tenant), "other_tenant"
+def write_violations(
+    batch: DataFrame, tenant: object, target: DataFrame, column: str = "company_id", key: str = "id"
+) -> DataFrame:
+    """Batch rows a writer in ``tenant`` may not write: another tenant's, a NULL tenant's, or
+    those that would replace a row of ``target`` outside the tenant."""
+    foreign = target.where(~F.col(column).eqNullSafe(F.lit(tenant))).select(key).distinct()
+    reason = (
+        F.when(F.col(column).isNull(), "null_tenant")
+        .when(F.col(column) != F.lit(tenant), "other_tenant")
+        .when(F.col("_foreign"), "other_tenant")
     )
-    return batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    checked = batch.join(foreign.withColumn("_foreign", F.lit(True)), key, "left").withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
 
 
 class PolicyViolation(RuntimeError):

@@ -258,10 +258,11 @@ SELECT id, company_id, name, state FROM campaigns WHERE company_id = 1 OR state
 """
 
 
-def policy_write_check(batch: DataFrame, tenant: object, target_path: str) -> DataFrame:
-    """Reject a write batch with any row outside the writer's tenant: return the failing
-    rows with a reason and write nothing; otherwise write the batch."""
-    bad = policy.write_violations(batch, tenant).select("id", "company_id", "reason")
+def policy_write_check(batch: DataFrame, tenant: object, target: DataFrame, target_path: str) -> DataFrame:
+    """Reject a write batch with any row that is outside the writer's tenant, or would replace a
+    row of ``target`` that is: return the failing rows with a reason and write nothing; otherwise
+    write the batch."""
+    bad = policy.write_violations(batch, tenant, target).select("id", "company_id", "reason")
     if bad.isEmpty():
         batch.write.mode("append").parquet(target_path)
     return bad
