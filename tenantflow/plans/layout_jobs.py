@@ -132,7 +132,7 @@ def expire_partitions(
     removed."""
     requests = with_period(_t(spark, tables_dir, "http_requests"), period)
     path = session.scratch_path(spark, "requests_expiring")
-    requests.repartition("period_start").write.partitionBy("period_start").parquet(path)
+    requests.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(path)
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     cutoff = times.utc(cutoff)
@@ -159,7 +159,7 @@ def archive_partitions(
     dynamic partition overwrite that leaves newer periods untouched."""
     requests = with_period(_t(spark, tables_dir, "http_requests"), period)
     path = session.scratch_path(spark, "requests_archive")
-    requests.repartition("period_start").write.partitionBy("period_start").parquet(path)
+    requests.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(path)
     cutoff = times.utc(cutoff)
     table = spark.read.parquet(path)
     old = table.where(
@@ -169,7 +169,7 @@ def archive_partitions(
     old.write.parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition("period_start")
+        .hint("rebalance", "period_start")
         .sortWithinPartitions("period_start", "site_id", "ingest_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
