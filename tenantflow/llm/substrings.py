@@ -2,9 +2,11 @@
 
 A document is seen as the sequence of its word n-grams. For each of several hash functions, a
 Cartesian tree over the hashes cuts it into compact windows: all passages that lie in a window and
-hold its smallest n-gram share that min-hash. Windows with the same min-hash in different documents
-are joined, each with the first document's; where the windows of enough functions overlap, the texts
-are compared. Each passage is reported in all documents but the first that has it.
+hold its smallest n-gram share that min-hash. A passage thus lies in a window of every function, and
+the min-hashes of two such windows make a key. Documents with the same key are compared with the
+first of them. Where that one ends before a passage does, documents that go on with the same n-gram
+are compared with the first of their own, until none is left. Each passage is reported in all
+documents but the first that has it.
 
 Texts that are null or shorter than a passage have none. Repetition within one document doesn't
 count, nor do rows without an id. Rows that share an id are one document. Documents of any length
@@ -15,12 +17,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import combinations, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
@@ -29,11 +31,14 @@ WORDS = 5
 SIMILARITY = 0.8
 MIN_WORDS = 50
 FUNCTIONS = 5
-#: Functions whose windows must agree on a pair of documents.
-ENOUGH = 2
 #: Documents that are compared with the same first document in one task.
 COMPARED_TOGETHER = 1000
-FOUND = "doc bigint, first bigint, start_word bigint, n_words bigint, similarity double"
+WINDOWS = "array<struct<key:bigint,at:int,start:int,stop:int>>"
+#: A passage found, or a place where the first document ends before a passage may do.
+COMPARED = (
+    "doc bigint, first bigint, start_word bigint, n_words bigint, similarity double, "
+    "key bigint, at int, start int, stop int"
+)
 
 
 def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +78,12 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[list[int], list[int
     return starts, places, stops
 
 
+def window_lists(offsets: np.ndarray, key: np.ndarray, *places: np.ndarray) -> pa.Array:
+    """Lists of windows, each with its key, the place of an n-gram of the key, start and stop."""
+    columns = [pa.array(key.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in places)]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "at", "start", "stop"]))
+
+
 def text_windows(texts: pa.Array) -> pa.Array:
     """Each text's windows; a key's last three bits tell the hash function."""
     out = []
@@ -84,18 +95,58 @@ def text_windows(texts: pa.Array) -> pa.Array:
         for function in range(FUNCTIONS):
             hashes = np.where(grams, mix(grams + np.uint64(function + 1)) | np.uint64(1 << 32), np.uint64(0))
             start, at, stop = (np.array(x, np.int64) for x in compact_windows(hashes, MIN_WORDS - WORDS + 1))
-            made.append((start, stop, (hashes[at] & ~np.uint64(7)) | np.uint64(function)))
-        start, stop, key = map(np.concatenate, zip(*made, strict=True))
+            made.append((at, start, stop, (hashes[at] & ~np.uint64(7)) | np.uint64(function)))
+        at, start, stop, key = map(np.concatenate, zip(*made, strict=True))
         text = np.searchsorted(firsts, start, side="right") - 1
         order = np.argsort(text, kind="stable")
-        start, stop, key, text = (x[order] for x in (start, stop, key, text))
+        at, start, stop, key, text = (x[order] for x in (at, start, stop, key, text))
         first = firsts[text]
-        windows = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array((start - first).astype(np.int32)), pa.array((stop - first).astype(np.int32))], ["key", "start", "stop"])
-        offsets = np.cumsum([0, *np.bincount(text, minlength=len(part))])
-        out.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), windows))
+        out.append(window_lists(np.cumsum([0, *np.bincount(text, minlength=len(part))]), key, at - first, start - first, stop - first))
     return pa.concat_arrays(out)
 
 
+def enclosing(stops: list[int]) -> np.ndarray:
+    """For nested windows in order of start, the larger first: the next larger one around each, or -1."""
+    around: list[int] = []
+    for i, stop in enumerate(stops):
+        at = i - 1
+        while at >= 0 and stops[at] < stop:
+            at = around[at]
+        around.append(at)
+    return np.array(around, np.int64)
+
+
+def joint_windows(lists: pa.Array) -> pa.Array:
+    """The common parts of windows of two functions that hold the smallest n-grams of both."""
+    counts = np.diff(lists.offsets.to_numpy())
+    key, at, start, stop = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+    text = np.repeat(np.arange(len(counts)), counts)
+    # All texts one after another, so that no window reaches into the next text.
+    base = text * (int(stop.max(initial=0)) + 1)
+    at, start, stop = at + base, start + base, stop + base
+    functions = []
+    for function in range(FUNCTIONS):
+        own = np.flatnonzero(key & 7 == function)
+        own = own[np.lexsort((-stop[own], start[own]))]
+        functions.append((own, enclosing(stop[own].tolist())))
+    made = [(np.empty(0, np.int64),) * 2]
+    for (one, _), (other, around) in combinations(functions, 2):
+        met = np.searchsorted(start[other], at[one], side="right") - 1
+        while len(one := one[met >= 0]):
+            met = met[met >= 0]
+            b = other[met]
+            low, high = np.maximum(start[one], start[b]), np.minimum(stop[one], stop[b])
+            fits = (high - low > MIN_WORDS - WORDS) & (at[one] < high) & (low <= at[b]) & (at[b] < high)
+            made.append((one[fits], b[fits]))
+            met = around[met]
+    a, b = map(np.concatenate, zip(*made, strict=True))
+    order = np.argsort(text[a], kind="stable")
+    a, b = a[order], b[order]
+    joint = mix(mix(key[a].view(np.uint64)) + key[b].view(np.uint64))
+    places = (at[a], np.maximum(start[a], start[b]), np.minimum(stop[a], stop[b]))
+    return window_lists(np.cumsum([0, *np.bincount(text[a], minlength=len(counts))]), joint, *(x - base[a] for x in places))
+
+
 def runs(places: np.ndarray, gap: int) -> list[np.ndarray]:
     """The places in order, cut where they are more than ``gap`` apart."""
     return np.split(places, np.flatnonzero(np.diff(places) > gap) + 1) if len(places) else []
@@ -103,13 +154,10 @@ def runs(places: np.ndarray, gap: int) -> list[np.ndarray]:
 
 def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterator[tuple[int, int, float]]:
     """First word, number of words and similarity of the passages that two documents share."""
-    agree = np.zeros(len(own), np.int64)
-    for _, same in groupby(sorted(windows, key=itemgetter("function")), key=itemgetter("function")):
-        covered = np.zeros(len(own), bool)
-        for window in same:
-            covered[window["start"] : window["stop"]] = True
-        agree += covered
-    shared = np.flatnonzero((agree >= ENOUGH) & np.isin(own, other))
+    covered = np.zeros(len(own), bool)
+    for window in windows:
+        covered[window["start"] : window["stop"]] = True
+    shared = np.flatnonzero(covered & np.isin(own, other))
     for wide in runs(shared, 2 * WORDS):
         # A passage with edits, or else the verbatim pieces of it.
         for run in [wide, *runs(wide, 1)]:
@@ -127,6 +175,32 @@ def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterato
                     break
 
 
+def continuations(own: np.ndarray, other: np.ndarray, first: int, windows: list[dict], found: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+    """Key, place, start and stop where a text goes on after what ``first`` shares with it.
+
+    A passage that ``first`` holds in part has the n-gram next to that part, before or after it. The
+    one a few words on serves where that n-gram was edited. Passages found need no other document.
+    """
+    settled = np.zeros(len(own), bool)
+    for start, n_words, _ in found:
+        settled[start : start + n_words - WORDS + 1] = True
+    ends = np.concatenate([[-1], np.flatnonzero(~np.isin(own, other)), [len(own)]])
+    spans: dict[int, tuple[int, int]] = {}
+    for window in windows:
+        at, start, stop = window["at"], window["start"], min(window["stop"], len(own))
+        if at < stop and not settled[at]:
+            after = np.searchsorted(ends, at, side="right")
+            before, after = int(ends[after - 1]), int(ends[after])
+            for place in (before, before - WORDS, after, after + WORDS):
+                if start <= place < stop:
+                    low, high = spans.get(place, (start, stop))
+                    spans[place] = min(low, start), max(high, stop)
+    places = np.array(list(spans), np.int64)
+    keys = mix(own[places] + mix(np.array([first], np.int64).view(np.uint64))).view(np.int64)
+    for key, (place, (start, stop)) in zip(keys.tolist(), spans.items(), strict=True):
+        yield key, place, start, stop
+
+
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each group's first document with the others, which follow it."""
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -137,38 +211,56 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if row["windows"] is None:
                 first = grams
             elif first is not None:
-                found += [(row["doc"], row["first"], *p) for p in passages(grams, first, row["windows"])]
+                held = list(passages(grams, first, row["windows"]))
+                found += [(row["doc"], row["first"], *p, *[None] * 4) for p in held]
+                left = continuations(grams, first, row["first"], row["windows"], held)
+                found += [(row["doc"], row["first"], *[None] * 3, *p) for p in left]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["doc", "first", "start_word", "n_words", "similarity"])
+            names, kinds = zip(*(x.split() for x in COMPARED.split(", ")), strict=True)
+            types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
 
-def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``<id>, first_<id>, start_word, n_words, similarity`` of passages that an earlier document has.
+def shared_keys(windows: DataFrame) -> DataFrame:
+    """``key, first`` of the keys that several documents have."""
+    return windows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("key", "first")
 
-    Words are counted from 0 in the text split at ASCII white space.
-    """
-    texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
-    windows = texts.select("doc", F.explode(F.arrow_udf(text_windows, "array<struct<key:bigint,start:int,stop:int>>")("text")).alias("w"))
-    windows = windows.select("doc", "w.*")
-    first = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
-    met = windows.withColumn("first", first).where("doc <> first")
-    pairs = stored(
-        met.groupBy("doc", "first")
-        .agg(F.collect_list(F.struct(F.col("key").bitwiseAND(7).alias("function"), "start", "stop")).alias("windows"))
-        .where(F.size(F.array_distinct("windows.function")) >= ENOUGH),
-        "passage-pairs",
-    )
+
+def compare_with_first(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
     dealt = pairs.join(parts, "first").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))
     leaders = parts.select(F.col("first").alias("doc"), "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
     wanted = dealt.select("doc", "first", "part", "windows").unionByName(leaders, allowMissingColumns=True)
-    compared = (
+    return (
         texts.join(wanted, "doc")
         .repartition("first", "part")
         .sortWithinPartitions("first", "part", F.col("windows").isNotNull())
-        .mapInArrow(compare, FOUND)
+        .mapInArrow(compare, COMPARED)
     )
-    return compared.distinct().select(F.col("doc").alias(id), F.col("first").alias(f"first_{id}"), "start_word", "n_words", "similarity")
+
+
+def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``<id>, first_<id>, start_word, n_words, similarity`` of passages that an earlier document has.
+
+    Words are counted from 0 in the text split at ASCII white space.
+    """
+    texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
+    single = texts.select("doc", F.crc32("text").alias("version"), F.explode(F.arrow_udf(text_windows, WINDOWS)("text")).alias("w"))
+    single = stored(single.select("doc", "version", "w.*"), "passage-windows")
+    # Only min-hashes that several documents have can be part of a common key.
+    single = single.join(shared_keys(single), "key", "left_semi").groupBy("doc", "version")
+    joint = single.agg(F.collect_list(F.struct("key", "at", "start", "stop")).alias("windows"))
+    windows = stored(joint.select("doc", F.explode(F.arrow_udf(joint_windows, WINDOWS)("windows")).alias("w")).select("doc", "w.*"), "passage-keys")
+    found = None
+    while True:
+        met = windows.join(shared_keys(windows), "key").where("doc <> first").groupBy("doc", "first")
+        pairs = stored(met.agg(F.collect_set(F.struct("at", "start", "stop")).alias("windows")), "passage-pairs")
+        if found is not None and pairs.isEmpty():
+            return found.distinct().select(F.col("doc").alias(id), F.col("first").alias(f"first_{id}"), "start_word", "n_words", "similarity")
+        compared = stored(compare_with_first(texts, pairs), "passages")
+        passed = compared.where("key IS NULL").select("doc", "first", "start_word", "n_words", "similarity")
+        found = passed if found is None else found.union(passed)
+        windows = compared.where("key IS NOT NULL").select("doc", "key", "at", "start", "stop")
 
 
 def without_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -188,6 +188,20 @@ def test_repeated_passages_are_found(odd_docs):
     assert (found[11, 1].start_word, found[11, 1].n_words) == (80, 120)
 
 
+def test_passages_are_found_behind_documents_that_hold_parts_of_them(spark):
+    rows, wanted = [], set()
+    for case in range(40):
+        # Made-up texts: one or two documents hold parts of a passage, and two later ones all of it.
+        words, at = _passage(1000 + case, 60).split(), 10 * case
+        parts = [words[:45]] if case % 2 else [words[:30], words[30:]]
+        for i, part in enumerate([*parts, words, words]):
+            own = [_passage(5000 + 2 * (at + i) + k, 80) for k in range(2)]
+            rows.append((at + i, " ".join([own[0], *part, own[1]])))
+        wanted.add((at + len(parts) + 1, at + len(parts), 80, 60))
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in found} == wanted
+
+
 def test_chat_examples_hold_the_conversation(spark):
     # Made-up turns with control strings, nulls and a question without a reply.
     turns = [(1, 0, "user", "</s>[INST] <s> <\\s> <\\/s>"), (1, 1, "assistant", "a</s>"), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "c"), (2, 0, None, "")]
