@@ -152,27 +152,60 @@ def runs(places: np.ndarray, gap: int) -> list[np.ndarray]:
     return np.split(places, np.flatnonzero(np.diff(places) > gap) + 1) if len(places) else []
 
 
+def likeness(mine: np.ndarray, other: np.ndarray) -> float:
+    """Similarity of some n-grams with the stretch of ``other`` that holds most of them."""
+    mine = np.unique(mine)
+    there = max(runs(np.flatnonzero(np.isin(other, mine)), 2 * WORDS), key=len)
+    theirs = np.unique(other[there[0] : there[-1] + 1])
+    common = len(np.intersect1d(mine, theirs, assume_unique=True))
+    return common / (len(mine) + len(theirs) - common)
+
+
+def longest_alike(places: np.ndarray, there: np.ndarray) -> tuple[int, int]:
+    """First and last of the shared n-grams around the longest stretch that is similar enough.
+
+    ``places`` and ``there`` tell where they are in the two texts. With c n-grams in common, m here
+    and t there, c >= SIMILARITY * (m + t - c) is a sum over the stretch, so sums from the start do.
+    """
+    n = np.arange(len(places))
+    height = (1 + SIMILARITY) * n - SIMILARITY * (places + there)
+    # From i to j: c = n[j] - n[i] + 1, m = places[j] - places[i] + 1, and t likewise.
+    best = np.maximum.accumulate(height[::-1])[::-1]
+    last = np.searchsorted(-best, -(height - 1 + SIMILARITY) + 1e-6, side="right") - 1
+    length = np.where(last >= n, places[last] - places, -1)
+    first = int(np.argmax(length))
+    return first, int(last[first])
+
+
 def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterator[tuple[int, int, float]]:
     """First word, number of words and similarity of the passages that two documents share."""
     covered = np.zeros(len(own), bool)
     for window in windows:
         covered[window["start"] : window["stop"]] = True
     shared = np.flatnonzero(covered & np.isin(own, other))
-    for wide in runs(shared, 2 * WORDS):
-        # A passage with edits, or else the verbatim pieces of it.
-        for run in [wide, *runs(wide, 1)]:
-            n_words = int(run[-1] - run[0]) + WORDS
-            if n_words < MIN_WORDS:
-                continue
-            mine = np.unique(own[run[0] : run[-1] + 1])
-            there = max(runs(np.flatnonzero(np.isin(other, mine)), 2 * WORDS), key=len)
-            theirs = np.unique(other[there[0] : there[-1] + 1])
-            common = len(np.intersect1d(mine, theirs, assume_unique=True))
-            similarity = common / (len(mine) + len(theirs) - common)
-            if similarity >= SIMILARITY or len(run) == run[-1] - run[0] + 1:
-                yield int(run[0]), n_words, similarity
-                if run is wide:
-                    break
+    order = np.argsort(other, kind="stable")
+    there = order[np.minimum(np.searchsorted(other[order], own[shared]), len(other) - 1)]
+    cuts = np.flatnonzero(np.diff(shared) > 2 * WORDS) + 1
+    waiting = list(zip(np.split(shared, cuts), np.split(there, cuts), strict=True))
+    while waiting:
+        run, there = waiting.pop()
+        n_words = int(run[-1] - run[0]) + WORDS if len(run) else 0
+        if n_words < MIN_WORDS:
+            continue
+        similarity = likeness(own[run[0] : run[-1] + 1], other)
+        if similarity >= SIMILARITY or len(run) == run[-1] - run[0] + 1:
+            yield int(run[0]), n_words, similarity
+            continue
+        # Its longest similar part and what is left beside it, or else its verbatim pieces.
+        first, last = longest_alike(run, there)
+        gaps = np.diff(run)
+        cuts = [first, last + 1]
+        if run[last] - run[first] + WORDS < MIN_WORDS:
+            cuts = np.flatnonzero(gaps > 1) + 1
+        elif last - first + 1 == len(run):
+            # Repeated n-grams made it look similar: cut at the widest gap, next to the middle.
+            cuts = [int(np.argmax(gaps - np.abs(np.arange(len(gaps)) / len(gaps) - 0.5))) + 1]
+        waiting += zip(np.split(run, cuts), np.split(there, cuts), strict=True)
 
 
 def continuations(own: np.ndarray, other: np.ndarray, first: int, windows: list[dict], found: list[tuple]) -> Iterator[tuple[int, int, int, int]]:

@@ -202,6 +202,18 @@ def test_passages_are_found_behind_documents_that_hold_parts_of_them(spark):
     assert {(r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in found} == wanted
 
 
+def test_similar_passages_are_found_beside_loosely_shared_text():
+    words = _passage(31, 160).split()
+    # Made-up edits: two in the first 100 words, then every eighth word.
+    edited = [f"new{i}" if i in (33, 66) or (i >= 100 and i % 8 == 4) else w for i, w in enumerate(words)]
+    for turn in (1, -1):
+        own, other = (substrings.text_grams([" ".join(x[::turn])])[0] for x in (edited, words))
+        (start, n_words, similarity), = substrings.passages(own, other, [{"start": 0, "stop": len(own)}])
+        assert similarity >= 0.8
+        assert n_words >= 100
+        assert start == 0 if turn == 1 else start + n_words == 160
+
+
 def test_chat_examples_hold_the_conversation(spark):
     # Made-up turns with control strings, nulls and a question without a reply.
     turns = [(1, 0, "user", "</s>[INST] <s> <\\s> <\\/s>"), (1, 1, "assistant", "a</s>"), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "c"), (2, 0, None, "")]
