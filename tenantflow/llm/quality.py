@@ -2,8 +2,8 @@
 
 Every text's lines are normalised and hashed. A line found in more than ``max_docs`` distinct
 texts of its host, and in more than ``max_share`` of them, counts as page furniture and is
-removed; a document that keeps less than ``min_left`` of its words is rejected. Exact copies
-count as one text, so a document isn't rejected for having been copied.
+removed; a document that keeps less than ``min_left`` of its words is rejected. Copies, exact or
+edited, count as one text, so a document isn't rejected for having been copied.
 
 Null or empty texts have no words and fail the base rules. Null hosts form one host. Repeated rows
 are judged alike. An empty table gives an empty result. Results come in
@@ -97,13 +97,32 @@ def base_failed(stats: Column) -> Column:
     return (stats.n_words < 20) | (100 * stats.n_repeat_words > 30 * stats.n_words)
 
 
-def common_lines(rated: DataFrame, max_docs: int = MAX_DOCS, max_share: float = MAX_SHARE) -> DataFrame:
-    """``host, line`` of every line above the limits, over all distinct texts."""
-    texts = rated.groupBy("host", "stats.digest").agg(F.first("stats.lines").alias("lines"))
-    sizes = texts.groupBy("host").agg(F.count("*").alias("host_docs"))
-    lines = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("docs"))
+def common_lines(rated: DataFrame, max_docs: int = MAX_DOCS, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
+    """``host, line`` of every line above the limits, over all distinct texts.
+
+    A text that would be rejected without its frequent lines is taken for an edited copy. Copies are
+    told by the middle one of these lines in order of frequency: edits move it little, and lines that
+    other texts have too come last. So they count as a few texts, however many there are.
+    """
+    texts = rated.groupBy("host", "stats.digest").agg(F.first(F.struct("stats.n_words", "stats.lines", "stats.line_words")).alias("of"))
+    lines = texts.select("host", "digest", "of.n_words", F.explode(F.arrays_zip("of.lines", "of.line_words")).alias("x"))
+    lines = lines.select("host", "digest", "n_words", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
+    held = (
+        lines.join(frequent.withColumnRenamed("host", "of_host").withColumnRenamed("line", "of_line"), F.expr("line = of_line AND host <=> of_host"))
+        .groupBy("host", "digest")
+        .agg(F.first("n_words").alias("n_words"), F.sum("words").alias("gone"), F.array_sort(F.collect_list(F.struct("docs", "line"))).alias("lines"))
+    )
+    middle = F.element_at("lines", F.expr("int((size(lines) + 1) / 2)")).line
+    copied = F.col("n_words") - F.col("gone") < min_left * F.col("n_words")
+    held = stored(held.select("host", copied.alias("copied"), F.when(copied, middle).otherwise(F.col("digest")).alias("kind"), "lines.line"), "frequent-lines")
+    # All texts, less the copies, and with one for each kind of them.
+    copies = held.where("copied").groupBy("host").agg((F.count("*") - F.countDistinct("kind")).alias("n"))
+    sizes = texts.groupBy("host").agg(F.count("*").alias("n")).union(copies.select("host", -F.col("n")))
+    sizes = sizes.groupBy("host").agg(F.sum("n").alias("host_docs"))
+    docs = held.select("host", "copied", "kind", F.explode("line").alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("docs"))
     return (
-        lines.where(F.col("docs") > max_docs)
+        docs.where(F.col("docs") > max_docs)
         .join(sizes.withColumnRenamed("host", "of_host"), F.expr("host <=> of_host"))
         .where(F.col("docs") > max_share * F.col("host_docs"))
         .select("host", "line")
@@ -131,7 +150,7 @@ def rate_documents(
     found = (
         rated.select("row_id", "host", F.explode(F.arrays_zip("stats.lines", "stats.line_words")).alias("x"))
         .join(
-            common_lines(rated, max_docs, max_share).select(F.col("host").alias("of_host"), "line"),
+            common_lines(rated, max_docs, max_share, min_left).select(F.col("host").alias("of_host"), "line"),
             F.expr("x.lines = line AND host <=> of_host"),
         )
         .groupBy("row_id")

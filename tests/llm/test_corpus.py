@@ -167,6 +167,19 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
         assert "contact" not in r.clean
 
 
+def test_edited_copies_are_no_page_furniture(spark):
+    banner, clean = _passage(98, 8), [_passage(200 + k, 9) for k in range(12)]
+    rows = [(i, f"{banner}\n{_passage(300 + i, 60)}", "a") for i in range(120)]
+    for i in range(60):
+        # Made-up edits: each copy has one or two lines of its own.
+        lines = list(clean)
+        lines[i % 12] = lines[i * 5 % 7] = _passage(600 + i, 9)
+        rows.append((200 + i, "\n".join([banner, *lines]), "a"))
+    rated = quality.rate_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert all(r.quality.kept for r in rated)
+    assert {tuple(r.quality.common) for r in rated} == {(quality.line_key(banner),)}
+
+
 def test_compact_windows_match_the_recursive_definition():
     rng = np.random.default_rng(7)
 
