@@ -5,7 +5,8 @@ gives all languages that contain it. The bits are counted for each language over
 share that the filter finds by accident, they decide.
 
 It learns from labelled texts: each language's most frequent n-grams, over a sample of about
-``sample_docs`` of them. The filter's size is a parameter, and all texts are judged whole. A text
+``sample_docs`` distinct ones. Each language has an equal part in it, or all its texts if they are
+fewer, so that rare languages are learned from tables of any size. The filter's size is a parameter, and all texts are judged whole. A text
 that is null or has no letter is ``und`` with score 0, as is any text if there is nothing to learn
 from. Equal counts go to the language whose name comes first.
 """
@@ -27,6 +28,8 @@ SLOTS = 1 << 20
 PROBES = 3
 GRAMS_PER_LANGUAGE = 30_000
 SAMPLE_DOCS = 20_000
+#: Sampled texts of a language, about, if there are so many languages that its part would be smaller.
+LEAST_DOCS = 100
 UNKNOWN = "und"
 
 
@@ -75,9 +78,13 @@ def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
     """The languages in order, and the filter: a row of 64-bit words of language bits per slot."""
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, sample_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("digest")).where("text IS NOT NULL AND lang IS NOT NULL")
+    # One row a language, as in the filter.
+    sizes = known.select("lang", "digest").distinct().groupBy("lang").count().collect()
+    part = max(LEAST_DOCS, sample_docs // max(1, len(sizes)))
+    limits = labelled.sparkSession.createDataFrame([(r["lang"], int(min(1.0, part / r["count"]) * (1 << 30))) for r in sizes], "lang string, below bigint")
+    sample = known.join(F.broadcast(limits), "lang").where(F.pmod("digest", F.lit(1 << 30)) < F.col("below"))
+    sample = sample.dropDuplicates(["lang", "digest"]).select("text", "lang")
     counted = sample.mapInArrow(gram_counts, "lang string, gram bigint, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     frequent = counted.withColumn("nth", nth).where(F.col("nth") <= GRAMS_PER_LANGUAGE).select("lang", "gram").toArrow()

@@ -255,6 +255,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert right >= 0.98 * n
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Made-up languages: one with 20,000 texts, one with three.
+    common = spark.range(20_000).selectExpr("concat('common ', hex(id)) AS text", "'aa' AS lang")
+    rare = spark.createDataFrame([(_passage(i, 9), "bb") for i in range(3)], "text string, lang string")
+    names, _ = language.learn_languages(common.union(rare), sample_docs=200)
+    assert names == ["aa", "bb"]
+
+
 def test_texts_without_letters_have_no_language(odd_docs, empty):
     for labelled in (odd_docs, empty):
         names, bits = language.learn_languages(labelled)
