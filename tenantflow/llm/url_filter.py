@@ -1,8 +1,9 @@
 """URL filter: rules for hosts and paths, and a pair of character language models for the rest.
 
 Two smoothed variable-order Markov models, one of accepted and one of rejected URLs, give each
-character's probability after the two before it, mixed with that after one and with chance as far as
-longer contexts are rare (Witten-Bell). The difference of their log-likelihoods, divided by the
+character's probability after the five before it, mixed with that after fewer and with chance as far
+as longer contexts are rare (Witten-Bell). They tell all characters apart, and their table grows with
+the URLs. The difference of their log-likelihoods, divided by the
 length, is a URL's score. URLs decided by a rule train the models, but for a fifth: on that the
 threshold is set, so that at most ``false_blocks`` of its accepted URLs fall below.
 
@@ -12,7 +13,7 @@ rule if there is nothing to learn from, are allowed. Repeated rows are judged al
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.texts import stored
@@ -24,8 +25,10 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-#: Characters as the models see them: small letters, 0 for digits, ``/._-``, ? for others, ^ and $.
-SYMBOLS = 26 + 1 + 4 + 1 + 2
+#: Characters of the longest grams: a character and those before it.
+ORDER = 6
+#: Stand before and after a URL, which can't hold them.
+START, END = "\x02", "\x03"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,17 +49,26 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) ->
     return rule, verdict
 
 
-def log_probability(times: str) -> Column:
-    """Of a three-character gram's last character after the others, from the grams' counts."""
-    gram = F.col("gram")
-    pair, last, middle = gram.substr(2, 2), gram.substr(3, 1), gram.substr(2, 1)
-    seen, after = F.col(times), Window.partitionBy(gram.substr(1, 2))
-    of_pair, of_middle = F.sum(seen).over(Window.partitionBy(pair)), Window.partitionBy(middle)
-    kinds = F.size(F.collect_set(F.when(seen > 0, last)).over(of_middle))
-    total = F.sum(seen).over(of_middle)
-    short = F.when(total > 0, (of_pair + kinds / F.lit(float(SYMBOLS))) / (total + kinds)).otherwise(1.0 / SYMBOLS)
-    kinds, total = F.sum((seen > 0).cast("int")).over(after), F.sum(seen).over(after)
-    return F.log(F.when(total > 0, (seen + kinds * short) / (total + kinds)).otherwise(short))
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """``gram, ratio``: how much likelier its last character is after the others in accepted URLs.
+
+    ``counts`` tells how often each gram occurs in ``allowed`` and ``blocked`` URLs. The model of
+    each length is joined with that of the next shorter one.
+    """
+    kinds, gram = ("allowed", "blocked"), F.col("gram")
+    chance = 1.0 / F.greatest(F.countDistinct(gram.substr(ORDER, 1)), F.lit(1))
+    model = counts.agg(chance.alias("p_allowed")).select(F.lit("").alias("shorter"), "p_allowed", F.col("p_allowed").alias("p_blocked"))
+    for size in range(1, ORDER + 1):
+        own = counts.groupBy(gram.substr(ORDER - size + 1, size).alias("gram")).agg(*[F.sum(k).alias(k) for k in kinds])
+        own = own.withColumns({"context": gram.substr(1, size - 1), "shorter": gram.substr(2, size - 1)})
+        after = own.groupBy("context").agg(*[F.sum(k).alias(f"n_{k}") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"kinds_{k}") for k in kinds])
+        mixed = [
+            F.when(F.col(f"n_{k}") > 0, (F.col(k) + F.col(f"kinds_{k}") * F.col(f"p_{k}")) / (F.col(f"n_{k}") + F.col(f"kinds_{k}")))
+            .otherwise(F.col(f"p_{k}")).alias(f"p_{k}")
+            for k in kinds
+        ]
+        model = own.join(after, "context").join(model, "shorter").select(gram.alias("shorter"), *mixed)
+    return model.select(F.col("shorter").alias("gram"), (F.log("p_allowed") - F.log("p_blocked")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, keep: list[str], url: str = "url", rules: tuple[tuple[str, str], ...] = RULES, false_blocks: float = 0.02) -> DataFrame:
@@ -64,25 +76,23 @@ def judge_urls(pages: DataFrame, keep: list[str], url: str = "url", rules: tuple
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.struct(*keep).alias("row"), host.alias("host"), path.alias("path"))
     rule, decided = rule_for(F.col("host"), F.col("path"), rules)
-    plain = F.translate(F.translate(F.concat("host", "path"), UPPER, LOWER), "0123456789", "0" * 10)
     urls = parts.select(
         "row", "host", "path", rule.alias("rule"), decided.alias("decided"),
-        F.concat(F.lit("^^"), F.regexp_replace(plain, "[^a-z0/._-]", "?"), F.lit("$")).alias("symbols"),
+        F.concat(F.lit(START * (ORDER - 1)), "host", "path", F.lit(END)).alias("symbols"),
         (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("held_back"),
         F.monotonically_increasing_id().alias("id"),
     )
     urls = stored(urls, "urls")
     grams = urls.where("host <> '' OR path <> ''").select(
-        "id", "decided", "held_back", F.explode(F.expr("transform(sequence(1, length(symbols) - 2), i -> substr(symbols, i, 3))")).alias("gram")
+        "id", "decided", "held_back", F.explode(F.expr(f"transform(sequence(1, length(symbols) - {ORDER - 1}), i -> substr(symbols, i, {ORDER}))")).alias("gram")
     )
     learned = ~F.col("held_back")
     counts = grams.groupBy("gram").agg(
         F.count_if(learned & (F.col("decided") == "allow")).alias("allowed"),
         F.count_if(learned & (F.col("decided") == "block")).alias("blocked"),
     )
-    model = counts.select("gram", (log_probability("allowed") - log_probability("blocked")).alias("ratio"))
-    # At most SYMBOLS ** 3 = 39,304 short rows, however many URLs there are.
-    scores = grams.join(F.broadcast(model), "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
+    model = log_ratios(stored(counts, "url-grams"))
+    scores = grams.join(model, "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
     judged = stored(urls.join(scores, "id", "left").drop("symbols", "id"), "url-scores")
     threshold = judged.where("held_back AND decided = 'allow'").agg(F.percentile_approx("score", false_blocks, 10_000)).first()[0]
     limit = F.least(F.lit(0.0), F.lit(0.0 if threshold is None else threshold))

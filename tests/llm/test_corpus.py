@@ -248,6 +248,17 @@ def test_url_rules_and_models(spark):
     assert (found[4].host, found[5].path, found[6].host, found[1].host) == ("", "", "c.org", "example.com")
 
 
+def test_url_models_tell_scripts_and_longer_strings_apart(spark):
+    # Made-up URLs: accepted and rejected paths differ only in their script, or in pairs of distant letters.
+    good, bad = ("νερό", "pxyzp--qxyzq--"), ("вода", "pxyzq--qxyzp--")
+    urls = [f"http://a.net/{part}/{x}/{i}" for part, own in (("ok", good), ("es", bad)) for x in own for i in range(40)]
+    urls += [f"http://b.org/{x}/" for x in (*good, *bad)]
+    rules = (("allow", "net/ok/"), ("block", "net/es/"))
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    score = {r.page_id: r.score for r in url_filter.judge_urls(rows, ["page_id"], rules=rules).where("rule IS NULL").collect()}
+    assert min(score[160], score[161]) > 0.05 + max(score[162], score[163])
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = jobs.document_languages(spark, sf001).where("held_out")
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
