@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.llm import byte_bpe, jaccard, language, packing, quality, substrings, token_counts, topk, url_filter
+from tenantflow.llm import byte_bpe, jaccard, language, online_packing, packing, quality, substrings, token_counts, topk, url_filter
 from tenantflow.session import prepare
 
 
@@ -36,6 +36,13 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def online_packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences filled in one pass, without padding."""
+    docs = _table(spark, tables_dir, "documents")
+    pieces = online_packing.placed_pieces(docs, _file(tokenizer_dir, "byte_bpe_50k.json"))
+    return online_packing.merge_leftovers(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics and the verdict of the quality rules for every document."""
     rated = quality.rate_documents(_table(spark, tables_dir, "documents"), keep=["doc_id"])
