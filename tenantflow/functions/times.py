@@ -35,6 +35,11 @@ def ntz_lit(value: str | dt.datetime) -> Column:
     return F.lit(naive.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def micros(t: Column | str) -> Column:
+    """Microseconds since 1970 of either kind of timestamp."""
+    return F.unix_micros((F.col(t) if isinstance(t, str) else t).cast("timestamp"))
+
+
 def floor_minute(value: dt.datetime) -> dt.datetime:
     return value.replace(second=0, microsecond=0)
 

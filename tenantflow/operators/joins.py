@@ -8,10 +8,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.functions import expr as X
+from tenantflow.functions import times
+
 
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key is NOT IN the keys of ``right``, with SQL's meaning.
@@ -65,8 +67,8 @@ def network_join(
     )
     if strict:
         lengths = [n for n in lengths if n < 32]
-    if not lengths:
-        return rows.limit(0)
+    if not lengths:  # none can match
+        return rows.join(networks, F.lit(False))
     addr = X.ipv4_to_long(ip_col)
     probes = F.array(
         *[
@@ -82,7 +84,6 @@ def network_join(
         .drop("__probe")
     )
     nets = networks.where(F.col("prefix_len").isin(lengths))
-    nets = (nets)
     joined = expanded.join(
         nets,
         (F.col("__prefix_len") == nets["prefix_len"]) & (F.col("__network") == nets["network"]),
@@ -90,51 +91,40 @@ def network_join(
     return joined.drop("__prefix_len", "__network")
 
 
-def _micros(c):
-    return F.unix_micros(c.cast("timestamp"))
+#: Widths of time bins, in microseconds: from a second, each four times as wide as the one before.
+BIN_WIDTHS = [1_000_000 * 4**level for level in range(16)]
 
 
-def interval_overlap_pairs(
-    df: DataFrame,
-    id_col: str,
-    start_col: str,
-    end_col: str,
-    group_col: str,
-    bin_seconds: int = 3600,
-) -> DataFrame:
+def interval_overlap_pairs(df: DataFrame, id_col: str, start_col: str, end_col: str, group_col: str) -> DataFrame:
     """Pairs (a < b) of rows in the same group whose half-open intervals share time.
 
-    Each interval is exploded into the time bins it touches; pairs meet on (group, bin) and
-    are kept only in the first bin both touch, so each pair is produced once. Returns
-    id_a, id_b and overlap_ms.
+    An interval is kept in bins about as wide as it is long, so it touches two of them at most. It
+    looks for others in the bins of its own width and of all greater ones. Candidates thus share
+    about as much time as the longer interval lasts, and a few long ones don't
+    meet everything. Each pair is kept where both first meet. Returns id_a, id_b and overlap_ms.
     """
     s, e = F.col(start_col), F.col(end_col)
-    valid = df.where(s.isNotNull() & e.isNotNull() & (e > s)).select(
-        F.col(group_col).alias("g"),
-        F.col(id_col).alias("id"),
-        s.alias("s"),
-        e.alias("e"),
-    )
-    b0 = F.floor(_micros(F.col("s")) / (bin_seconds * 1_000_000))
-    b1 = F.floor((_micros(F.col("e")) - 1) / (bin_seconds * 1_000_000))
-    binned = valid.withColumn("bin", F.explode(F.sequence(b0, b1)))
-    a = binned.alias("a")
-    b = binned.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.g") == F.col("b.g"))
-        & (F.col("a.bin") == F.col("b.bin"))
-        & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.s") < F.col("b.e"))
-        & (F.col("b.s") < F.col("a.e")),
-    )
-    first_shared = F.floor(
-        _micros(F.greatest(F.col("a.s"), F.col("b.s"))) / (bin_seconds * 1_000_000)
+    rows = df.where(s.isNotNull() & e.isNotNull() & (e > s)).select(
+        F.col(group_col).alias("g"), F.col(id_col).alias("id"), times.micros(s).alias("s"), times.micros(e).alias("e")
     )
-    pairs = pairs.where(F.col("a.bin") == first_shared)
-    overlap_us = _micros(F.least(F.col("a.e"), F.col("b.e"))) - _micros(F.greatest(F.col("a.s"), F.col("b.s")))
+    widths = F.array(*map(F.lit, BIN_WIDTHS))
+    level = F.least(F.size(F.filter(widths, lambda w: w < F.col("e") - F.col("s"))), F.lit(len(BIN_WIDTHS) - 1))
+    rows = rows.withColumn("level", level)
+    used = sorted(r[0] for r in rows.select("level").distinct().collect())  # a row for each width
+
+    def bins(level: Column) -> Column:
+        width = F.get(widths, level)
+        places = F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))
+        return F.transform(places, lambda place: F.struct(level.alias("bin_level"), place.alias("place")))
+
+    own = rows.select("*", F.inline(bins(F.col("level")))).alias("b")
+    wider = F.flatten(F.transform(F.filter(F.array(*map(F.lit, used)).cast("array<int>"), lambda x: x >= F.col("level")), bins))
+    asked = rows.select("*", F.inline(wider)).alias("a")
+    once = (F.col("a.level") < F.col("b.level")) | (F.col("a.id") < F.col("b.id"))
+    start, end = F.greatest("a.s", "b.s"), F.least("a.e", "b.e")
+    met = F.floor(start / F.get(widths, F.col("b.bin_level"))) == F.col("b.place")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("g", "bin_level", "place")]
+    pairs = asked.join(own, [*same, once, F.col("a.id") != F.col("b.id"), start < end, met])
     return pairs.select(
-        F.col("a.id").alias("id_a"),
-        F.col("b.id").alias("id_b"),
-        (overlap_us / 1000.0).alias("overlap_ms"),
+        F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"), ((end - start) / 1000.0).alias("overlap_ms")
     )

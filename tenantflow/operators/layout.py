@@ -8,7 +8,8 @@ count join on that key without a shuffle, and a filter on the key reads one buck
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +22,46 @@ def bucket_of(col: str, buckets: int):
     return F.expr(f"pmod(hash({col}), {int(buckets)})")
 
 
+#: Rows of a bucket that one task writes.
+ROWS_PER_FILE = 5_000_000
+
+
 def write_bucketed(
-    df: DataFrame, name: str, path: str, key: str, buckets: int, partition_by: Sequence[str] = ()
+    df: DataFrame, name: str, path: str, key: str, buckets: int, partition_by: Sequence[str] = (), rows_per_file: int | None = None
 ) -> DataFrame:
     """Write ``df`` as catalog table ``name`` at ``path``, bucketed and sorted by ``key``.
 
-    Rows are first hash-partitioned by the key into ``buckets`` tasks, so each task writes
-    one file per bucket (per partition value) instead of one per bucket per input split.
+    A bucket (of each partition value) is one file. One with more than ``rows_per_file`` rows is
+    dealt to several tasks, so that a hot key doesn't hold up the others.
     """
-    keys = [*partition_by, key]
-    writer = df.repartition(buckets, *keys).write.mode("overwrite").option("path", path)
+    bucket = bucket_of(key, buckets)
+    sizes = dict(df.groupBy(bucket).count().collect())  # a row for each bucket
+    files = [math.ceil(sizes.get(b, 1) / (rows_per_file or ROWS_PER_FILE)) for b in range(buckets)]
+    hashed = [f.name for f in df.schema if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    part = F.pmod(F.xxhash64(*hashed), F.element_at(F.array(*map(F.lit, files)), bucket + 1))
+    writer = df.repartition(sum(files), *partition_by, bucket, part).write.mode("overwrite").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+@contextmanager
+def joined_in_place(spark: SparkSession) -> Iterator[None]:
+    """Let tables bucketed by a tenant's key join on more columns than that without a shuffle.
+
+    Rows with equal keys are in one bucket anyway. Spark would otherwise shuffle both sides by all
+    columns of the join. Applies to queries that run inside the block.
+    """
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def colocate(
     spark: SparkSession, tables: dict[str, tuple[DataFrame, str]], root: str, buckets: int, prefix: str
 ) -> DataFrame:
@@ -59,20 +84,17 @@ def isolate_tenant(df: DataFrame, column: str, tenant, path: str) -> DataFrame:
     """Write ``df`` partitioned by ``storage_group``: the tenant's id as text for its rows,
     'shared' for all others."""
     group = F.when(F.col(column) == F.lit(tenant), F.lit(str(tenant))).otherwise(F.lit("shared"))
-    df.withColumn("storage_group", group).hint("rebalance", "storage_group").write.partitionBy(
-        "storage_group"
-    ).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    grouped = df.withColumn("storage_group", group)
+    grouped.hint("rebalance", "storage_group").write.partitionBy("storage_group").parquet(path)
+    return df.sparkSession.read.schema(grouped.schema).parquet(path)
 
 
 def split_by_tenant(df: DataFrame, column: str, path: str) -> DataFrame:
     """One folder (table) per non-NULL tenant under ``path``; returns rows per tenant read
     from the written folders."""
     df.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.groupBy(F.col(column).cast("bigint").alias(column)).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def union_tenants(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,7 +129,7 @@ def skew_report(df: DataFrame, key: str, buckets: int, threshold: float = 0.5) -
     mean = total / buckets
     return j.select(
         "bucket", "rows", "keys",
-        (F.col("rows") / total).alias("share"),
+        F.try_divide("rows", total).alias("share"),
         ((F.col("rows") > mean * (1 + threshold)) | (F.col("rows") < mean * (1 - threshold))).alias("flagged"),
     )
 

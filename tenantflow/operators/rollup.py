@@ -94,6 +94,12 @@ def trailing_window(
 # Incremental rollup with a stored high-water mark
 # ---------------------------------------------------------------------------
 
+#: What the runs store.
+STORED = (
+    "site_id int, minute_start timestamp, run_mark timestamp, request_count bigint, success_count bigint, "
+    "error_count bigint, response_time_sum bigint, average_response_time_msec bigint, run_id string"
+)
+
 # The mark before any run: earlier than all data.
 INITIAL_MARK = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -159,7 +165,7 @@ def rollup_runs(
         F.broadcast(runs_df),
         (F.col("minute_start") >= F.col("run_mark")) & (F.col("minute_start") < F.col("run_end")),
     )
-    counted = window.join((mapping), "minute_start").where(
+    counted = window.join(mapping, "minute_start").where(
         F.col("received_at") <= F.col("run_time")
     )
     out = with_mean(

@@ -2,7 +2,7 @@
 least one generated key, and no key generation depends on a cap.
 
 * ``jaccard_pairs``      - set similarity with prefix filtering over a global token order.
-* ``edit_distance_pairs`` - edit distance at most ``d`` by segment matching (pigeonhole).
+* ``edit_distance_pairs`` - edit distance at most ``d`` by an index of what deletions leave.
 * ``radius_pairs``        - points within a great-circle distance through a 3-D grid.
 * ``overlap_pairs``       - sets sharing at least one element, joined on the element.
 """
@@ -50,14 +50,21 @@ def jaccard_pairs(sets: DataFrame, id_col: str, tokens_col: str, threshold: floa
     return scored.select("id_a", "id_b", sim.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
-def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
-    """Start (1-based) and length of each of ``parts`` near-even segments of a string."""
-    out = []
-    for i in range(parts):
-        start = F.floor(length * i / parts) + 1
-        end = F.floor(length * (i + 1) / parts)
-        out.append((start, end - start + 1))
-    return out
+#: Characters from the start of a text that its keys are made of.
+KEY_CHARACTERS = 16
+
+
+def deletions(text: Column, most: int) -> Column:
+    """All distinct texts that are left after deleting up to ``most`` characters."""
+
+    def without_one(t: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length(t))
+        return F.transform(places, lambda i: F.when(i == 0, t).otherwise(F.concat(F.substring(t, 1, i - 1), F.substring(t, i + 1, F.length(t)))))
+
+    found = F.array(text)
+    for _ in range(most):
+        found = F.array_distinct(F.flatten(F.transform(found, without_one)))
+    return found
 
 
 def edit_distance_pairs(
@@ -66,61 +73,18 @@ def edit_distance_pairs(
     """Pairs (a < b) with Levenshtein distance at most ``max_distance``, optionally within
     equal ``block_col`` values.
 
-    Each string is cut into d + 1 segments; a string within distance d of it contains one of
-    them unchanged, shifted by at most d. Index keys are (block, length, segment number,
-    segment text); probes try every length within d, every segment and every shift. Strings
-    shorter than d + 1 characters are keyed by block and length only. Candidates are
-    verified with ``levenshtein``.
+    Texts within distance d are equal once up to d characters are deleted from each, and so are
+    their first ``KEY_CHARACTERS``. Rows meet on the hashes of what such deletions leave, and each
+    meeting is verified with ``levenshtein``.
     """
-    d = max_distance
-    parts = d + 1
-    blk = F.col(block_col) if block_col else F.lit("")
-    base = rows.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("s"), blk.cast("string").alias("blk")
-    ).where(F.col("s").isNotNull())
-    n = F.length("s")
-    seg_structs = [
-        F.struct(F.lit(i).alias("seg"), F.substring("s", st, ln).alias("txt"))
-        for i, (st, ln) in enumerate(_segments(n, parts))
-    ]
-    index = base.select(
-        "id", "blk", n.alias("len"),
-        F.explode(
-            F.when(n >= parts, F.array(*seg_structs)).otherwise(
-                F.array(F.struct(F.lit(-1).alias("seg"), F.lit("").alias("txt")))
-            )
-        ).alias("k"),
-    ).select("id", "blk", "len", F.col("k.seg").alias("seg"), F.col("k.txt").alias("txt"))
-    probes = []
-    for dl in range(-d, d + 1):
-        target_len = n + dl
-        for i, (st, ln) in enumerate(_segments(target_len, parts)):
-            for shift in range(-d, d + 1):
-                pos = st + shift
-                probes.append(
-                    F.when(
-                        (target_len >= parts) & (pos >= 1) & (pos + ln - 1 <= n),
-                        F.struct(target_len.alias("len"), F.lit(i).alias("seg"), F.substring("s", pos, ln).alias("txt")),
-                    )
-                )
-        probes.append(
-            F.when(
-                (target_len >= 0) & (target_len < parts),
-                F.struct(target_len.alias("len"), F.lit(-1).alias("seg"), F.lit("").alias("txt")),
-            )
-        )
-    probe = base.select(
-        F.col("id").alias("pid"), "blk", F.explode(F.filter(F.array(*probes), lambda x: x.isNotNull())).alias("k")
-    ).select("pid", "blk", F.col("k.len").alias("len"), F.col("k.seg").alias("seg"), F.col("k.txt").alias("txt"))
-    cand = probe.join(index, ["blk", "len", "seg", "txt"]).where(F.col("pid") != F.col("id"))
-    pairs = cand.select(
-        F.least("pid", "id").alias("id_a"), F.greatest("pid", "id").alias("id_b")
-    ).distinct()
-    sa = base.select(F.col("id").alias("id_a"), F.col("s").alias("sa"))
-    sb = base.select(F.col("id").alias("id_b"), F.col("s").alias("sb"))
-    dist = F.levenshtein("sa", "sb", d)
-    scored = pairs.join(sa, "id_a").join(sb, "id_b").select("id_a", "id_b", dist.alias("distance"))
-    return scored.where((F.col("distance") >= 0) & (F.col("distance") <= d))
+    block = F.col(block_col) if block_col else F.lit("")
+    texts = rows.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("s"), block.cast("string").alias("block"))
+    start = F.substring("s", 1, KEY_CHARACTERS)
+    keyed = texts.where("block IS NOT NULL").select("id", "s", F.explode(F.transform(deletions(start, max_distance), lambda t: F.xxhash64("block", t))).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    near = F.levenshtein("a.s", "b.s", max_distance)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))).where(near >= 0)
+    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), near.alias("distance")).distinct()
 
 
 def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from tenantflow.functions import expr as X
 from tenantflow.functions import times
 from tenantflow.operators import joins
+from tenantflow.operators.running import Total, running_totals
 from tenantflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
@@ -167,8 +168,8 @@ def click_impression_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     it: their count and the latest time.
 
     Rather than joining every click to every impression of its (ad, address), both tables are
-    unioned and scanned once in time order per (ad, address) with running window aggregates,
-    so the work grows with rows, not with pairs.
+    unioned and scanned once in time order per (ad, address) with running totals, so the work
+    grows with rows, not with pairs. An address with very many rows is scanned by many tasks.
     """
     clicks = _t(spark, tables_dir, "ad_clicks").select(
         "company_id", "id", "ad_id", "user_ip", "clicked_at"
@@ -178,23 +179,14 @@ def click_impression_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ad_id", "user_ip", F.col("clicked_at").alias("t"), F.lit(1).alias("kind"),
         "company_id", F.col("id").alias("click_id"),
     ).unionByName(
-        imps.select(
-            "ad_id", "user_ip", F.col("seen_at").alias("t"), F.lit(0).alias("kind"),
-            F.lit(None).cast("bigint").alias("company_id"),
-            F.lit(None).cast("bigint").alias("click_id"),
-        )
+        imps.select("ad_id", "user_ip", F.col("seen_at").alias("t"), F.lit(0).alias("kind")), allowMissingColumns=True
     ).where(F.col("ad_id").isNotNull() & F.col("user_ip").isNotNull())
-    w = (
-        Window.partitionBy("ad_id", "user_ip")
-        .orderBy("t", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     is_imp = F.col("kind") == 0
-    scanned = events.select(
-        "kind", "company_id", "click_id",
-        F.sum(is_imp.cast("bigint")).over(w).alias("impressions_before"),
-        F.max(F.when(is_imp, F.col("t"))).over(w).alias("last_seen_at"),
-    )
+    totals = {
+        "impressions_before": Total(is_imp.cast("bigint")),
+        "last_seen_at": Total(F.when(is_imp, F.col("t")), F.max),
+    }
+    scanned = running_totals(events, ["ad_id", "user_ip"], times.micros("t"), ["t", "kind"], totals)
     return scanned.where((F.col("kind") == 1) & (F.col("impressions_before") > 0)).select(
         "company_id", "click_id", "impressions_before", "last_seen_at"
     )
@@ -327,12 +319,9 @@ WINDOW w AS (PARTITION BY company_id, user_ip ORDER BY clicked_at, id)
 def click_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct click, the previous click time of the same address within the tenant."""
     clicks = _t(spark, tables_dir, "ad_clicks").distinct()
-    w = Window.partitionBy("company_id", "user_ip").orderBy("clicked_at", "id")
-    return clicks.select(
-        "company_id", F.col("id").alias("click_id"), "user_ip",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.lag("clicked_at").over(w).alias("prev_clicked_at"),
-    )
+    totals = {"seq": Total(F.lit(1)), "prev_clicked_at": Total(F.col("clicked_at"), F.max, before=True)}
+    gaps = running_totals(clicks, ["company_id", "user_ip"], times.micros("clicked_at"), ["clicked_at", "id"], totals)
+    return gaps.select("company_id", F.col("id").alias("click_id"), "user_ip", F.col("seq").cast("int").alias("seq"), "prev_clicked_at")
 
 
 RUNNING_SPEND_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantflow.operators.running import Total, running_totals
 from tenantflow.sources.tables import read_table
 
 DEVICE_DEDUP_LATEST_SQL = """
@@ -41,3 +42,44 @@ def latest_states(messages: DataFrame) -> DataFrame:
 def device_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest state of every device, with redelivered messages counted once."""
     return latest_states(read_table(spark, tables_dir, "device_messages"))
+
+
+DEVICE_COUNTER_GAPS_SQL = """
+WITH numbered AS (
+  SELECT device_id, counter, min(event_time) AS first_seen, max(event_time) AS last_seen
+  FROM device_messages WHERE counter >= 1 GROUP BY ALL
+), neighbours AS (
+  SELECT *, lag(counter, 1, 0) OVER w AS before, lag(last_seen) OVER w AS seen_before
+  FROM numbered WINDOW w AS (PARTITION BY device_id ORDER BY counter)
+)
+SELECT device_id, before + 1 AS first_missing, counter - 1 AS last_missing, counter - before - 1 AS missing_count,
+       seen_before, first_seen AS seen_after
+FROM neighbours WHERE counter > before + 1
+"""
+
+
+def counter_gaps(messages: DataFrame) -> DataFrame:
+    """Runs of numbers that no message of a device carries, and when their neighbours were seen.
+
+    Redelivered messages are combined before the shuffle. A device with very many messages is
+    searched by several tasks, each for a range of its numbers.
+    """
+    numbered = messages.where(F.col("counter") >= 1).groupBy("device_id", "counter").agg(
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    )
+    previous = Total(F.struct("counter", "last_seen"), F.max, before=True)
+    found = running_totals(numbered, ["device_id"], F.col("counter"), ["counter"], {"previous": previous})
+    before = F.coalesce("previous.counter", F.lit(0))
+    return found.where(F.col("counter") > before + 1).select(
+        "device_id",
+        (before + 1).alias("first_missing"),
+        (F.col("counter") - 1).alias("last_missing"),
+        (F.col("counter") - before - 1).alias("missing_count"),
+        F.col("previous.last_seen").alias("seen_before"),
+        F.col("first_seen").alias("seen_after"),
+    )
+
+
+def device_counter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of the telemetry: every run of message numbers missing from a device."""
+    return counter_gaps(read_table(spark, tables_dir, "device_messages"))

@@ -12,7 +12,8 @@ from tenantflow import session
 from tenantflow.functions import times
 from tenantflow.operators import mutate, policy, quality
 from tenantflow.sources import catalog
-from tenantflow.sources.tables import read_table
+from tenantflow.sources import catalog
+from tenantflow.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -187,9 +188,13 @@ ADD_COLUMN_SQL = "SELECT id, company_id, 'active' AS status FROM ads"
 
 
 def add_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add ``status`` with default 'active' to the ads table."""
-    ads = _t(spark, tables_dir, "ads")
-    return mutate.add_column(ads, "status", "string", "active").select("id", "company_id", "status")
+    """Add ``status`` with default 'active' to the ads table: no row is rewritten, and loads appended
+    later without the column get the default as well."""
+    root = session.scratch_path(spark, "ads_with_status")
+    name = f"ads_{root.rsplit('-', 1)[-1]}"
+    catalog.attach(spark, name, SCHEMAS["ads"], table_path(tables_dir, "ads"), root)
+    catalog.add_column(spark, name, "status", "string", "'active'")
+    return spark.table(name).select("id", "company_id", "status")
 
 
 ALTER_COLUMN_SQL = """

@@ -40,6 +40,32 @@ def colocate_ad_tables(spark: SparkSession, tables_dir: str, buckets: int = 32)
     return layout.colocate(spark, tables, root, buckets, f"colocated_{_suffix(root)}")
 
 
+COLOCATED_AD_REPORT_SQL = """
+SELECT a.company_id, a.id AS ad_id, coalesce(c.n, 0) AS clicks, coalesce(i.n, 0) AS impressions
+FROM ads a
+LEFT JOIN (SELECT company_id, ad_id, count(*) AS n FROM ad_clicks GROUP BY ALL) c ON c.company_id = a.company_id AND c.ad_id = a.id
+LEFT JOIN (SELECT company_id, ad_id, count(*) AS n FROM ad_impressions GROUP BY ALL) i ON i.company_id = a.company_id AND i.ad_id = a.id
+"""
+
+
+def ad_totals(ads: DataFrame, clicks: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Clicks and impressions of every ad. Tables bucketed by ``company_id`` need no shuffle."""
+    found = ads.select("company_id", F.col("id").alias("ad_id"))
+    for name, rows in (("clicks", clicks), ("impressions", impressions)):
+        counts = rows.groupBy("company_id", "ad_id").agg(F.count("*").alias(name))
+        found = found.join(counts, ["company_id", "ad_id"], "left")
+    return found.fillna(0, ["clicks", "impressions"])
+
+
+def colocated_ad_report(spark: SparkSession, tables_dir: str, buckets: int = 32) -> DataFrame:
+    """Clicks and impressions of every ad, joined bucket by bucket where the tables are stored."""
+    root = session.scratch_path(spark, "colocated_report")
+    names = ("ads", "ad_clicks", "ad_impressions")
+    layout.colocate(spark, {n: (_t(spark, tables_dir, n), "company_id") for n in names}, root, buckets, f"report_{_suffix(root)}")
+    with layout.joined_in_place(spark):
+        return session.written(ad_totals(*(spark.table(f"report_{_suffix(root)}_{n}") for n in names)), "ad_report")
+
+
 def publish_reference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the network table unbucketed as one small file, for broadcast joins."""
     path = session.scratch_path(spark, "geo_networks_reference")
@@ -55,9 +81,12 @@ def isolate_hot_tenant(spark: SparkSession, tables_dir: str, company_id: int = 1
 
 
 def split_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks split into one folder per tenant; rows per tenant read back."""
+    """Clicks split into one folder per tenant, and united to one table again; rows per tenant."""
     clicks = _t(spark, tables_dir, "ad_clicks")
-    return layout.split_by_tenant(clicks, "company_id", session.scratch_path(spark, "clicks_by_tenant"))
+    path = session.scratch_path(spark, "clicks_by_tenant")
+    counts = layout.split_by_tenant(clicks, "company_id", path)
+    layout.union_tenants(spark, path, clicks.schema).write.parquet(session.scratch_path(spark, "clicks_united"))
+    return counts
 
 
 def with_period(requests: DataFrame, period=DAY, origin=ORIGIN) -> DataFrame:
@@ -161,14 +190,14 @@ def archive_partitions(
     path = session.scratch_path(spark, "requests_archive")
     requests.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(path)
     cutoff = times.utc(cutoff)
-    table = spark.read.parquet(path)
+    table = spark.read.schema(requests.schema).parquet(path)
     old = table.where(
         times.period_end(F.col("period_start").cast("timestamp"), period) <= F.lit(cutoff)
     )
     staged = session.scratch_path(spark, "requests_archive_staged")
     old.write.parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(requests.schema).parquet(staged)
         .hint("rebalance", "period_start")
         .sortWithinPartitions("period_start", "site_id", "ingest_time")
         .write.mode("overwrite")
@@ -177,7 +206,7 @@ def archive_partitions(
         .partitionBy("period_start")
         .parquet(path)
     )
-    back = spark.read.parquet(path)
+    back = spark.read.schema(requests.schema).parquet(path)
     start = F.col("period_start").cast("timestamp")
     return back.groupBy(start.alias("from_value")).agg(F.count(F.lit(1)).alias("row_count")).select(
         "from_value",

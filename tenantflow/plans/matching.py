@@ -3,16 +3,12 @@ overlapping blocked-site lists and accent-insensitive term search."""
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
+from tenantflow import session
 from tenantflow.functions import expr as X
-from tenantflow.operators import similarity
+from tenantflow.operators import search, similarity
 from tenantflow.sources.tables import read_table
 
 
@@ -97,29 +93,13 @@ def blocked_site_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@pandas_udf(StringType())
-def fold_text(texts: pd.Series) -> pd.Series:
-    """Lower-case and strip accents (Unicode decomposition, combining marks removed)."""
-
-    def fold(t):
-        if t is None:
-            return None
-        d = unicodedata.normalize("NFD", t.lower())
-        return "".join(ch for ch in d if not unicodedata.combining(ch))
+#: Terms of the search and their synonyms.
+SYNONYMS = {"sale": ["discount"]}
 
-    return texts.map(fold)
 
-
-def document_term_search(
-    spark: SparkSession, tables_dir: str, terms: dict[str, list[str]] | None = None
-) -> DataFrame:
-    """Documents containing any term or synonym, ignoring case and accents, with the number
-    of matching tokens. Tokens are counted inside each document's array; nothing is
-    exploded or shuffled."""
-    terms = {"sale": ["discount"]} if terms is None else terms
-    wanted = sorted({w for t, syns in terms.items() for w in [t, *syns]})
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    tokens = F.split(fold_text(F.col("text")), r"[^\p{L}\p{N}]+")
-    hits = F.size(F.filter(tokens, lambda t: t.isin(wanted)))
-    out = docs.select("doc_id", hits.cast("bigint").alias("hits"))
-    return out.where(F.col("hits") > 0)
+def document_term_search(spark: SparkSession, tables_dir: str, terms: dict[str, list[str]] | None = None) -> DataFrame:
+    """Documents containing any term or synonym, ignoring case and accents, with the number of hits."""
+    path = session.scratch_path(spark, "document_index")
+    search.build_index(read_table(spark, tables_dir, "documents"), path)
+    wanted = [word for term, others in (terms or SYNONYMS).items() for word in (term, *others)]
+    return search.search(spark, path, wanted).withColumnRenamed("doc", "doc_id")

@@ -62,7 +62,7 @@ def request_rollup_incremental(
     root = session.scratch_path(spark, "request_rollup")
     for i in range(0, len(runs), runs_per_call):
         rollup.rollup_runs(spark, requests, f"{root}/minutes", f"{root}/mark", runs[i : i + runs_per_call])
-    stored = spark.read.parquet(f"{root}/minutes")
+    stored = spark.read.schema(rollup.STORED).parquet(f"{root}/minutes")
     return stored.select(
         "site_id", "minute_start", "request_count", "success_count", "error_count",
         "response_time_sum", "average_response_time_msec", "run_mark",
@@ -99,7 +99,7 @@ def request_rollup_serve(
     requests = read_table(spark, tables_dir, "http_requests")
     root = session.scratch_path(spark, "request_rollup_serve")
     rollup.rollup_runs(spark, requests, f"{root}/minutes", f"{root}/mark", [times.utc(as_of)])
-    return serve_dashboard(spark.read.parquet(f"{root}/minutes"), as_of, period)
+    return serve_dashboard(spark.read.schema(rollup.STORED).parquet(f"{root}/minutes"), as_of, period)
 
 
 def late_flag(lateness: dt.timedelta):

@@ -221,12 +221,10 @@ FROM v a JOIN v b ON a.node_name = b.node_name AND a.log_id < b.log_id AND a.s <
 """
 
 
-def overlapping_statements(spark: SparkSession, tables_dir: str, bin_minutes: int = 60) -> DataFrame:
+def overlapping_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of statements on one node whose run intervals [start, end) overlap."""
     log = statements(spark, tables_dir)
-    pairs = joins.interval_overlap_pairs(
-        log, "log_id", "query_start", "logged_at", "node_name", bin_seconds=bin_minutes * 60
-    )
+    pairs = joins.interval_overlap_pairs(log, "log_id", "query_start", "logged_at", "node_name")
     return pairs.select(
         F.col("id_a").alias("log_a"), F.col("id_b").alias("log_b"), "overlap_ms"
     )
@@ -247,8 +245,5 @@ def statement_id_partitions(spark: SparkSession, tables_dir: str, width: int = 1
     ).withColumn("day", F.to_date("logged_at"))
     path = session.scratch_path(spark, "statement_log_by_id")
     laid.repartition("id_range_start", "day").write.partitionBy("id_range_start", "day").parquet(path)
-    back = spark.read.parquet(path)
-    return back.groupBy(
-        F.col("id_range_start").cast("bigint").alias("id_range_start"),
-        F.col("day").cast("date").alias("day"),
-    ).agg(F.count(F.lit(1)).alias("row_count"))
+    back = spark.read.schema(laid.schema).parquet(path)
+    return back.groupBy("id_range_start", "day").agg(F.count(F.lit(1)).alias("row_count"))

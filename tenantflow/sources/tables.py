@@ -64,6 +64,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_id", _L), ("event_type", _S), ("user_id", _L), ("merchant_id", _L),
         ("event_details", _S), ("created_at", _NTZ),
     ),
+    "payment_merchants": _schema(("merchant_id", _L), ("name", _S), ("url", _S)),
+    "event_types": _schema(("event_type_id", _L), ("event_type", _S)),
     "payment_event_lines": _schema(
         ("line_no", _L), ("event_id", _S), ("event_type", _S), ("user_id", _S),
         ("merchant_id", _S), ("event_details", _S), ("created_at", _S),

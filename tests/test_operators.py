@@ -68,7 +68,7 @@ def test_delete_and_update_leave_null_predicates_alone(spark):
 
 def test_assign_ids_are_dense(spark):
     batch = spark.range(0, 1234).select(F.col("id").alias("line_no"))
-    ids = sorted(r[0] for r in mutate.assign_ids(batch, 500, "line_no", partitions=5).select("new_id").collect())
+    ids = sorted(r[0] for r in mutate.assign_ids(batch, 500, "line_no", rows_per_task=250).select("new_id").collect())
     assert ids == list(range(501, 501 + 1234))
 
 
