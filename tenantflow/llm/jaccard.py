@@ -1,9 +1,11 @@
 """Exact Jaccard join of documents by their sets of word n-grams.
 
-Documents with equal sets form a class, and one document stands for it. Others can only be similar
-if their sets differ in few n-grams. So the hash space is cut into more segments than there may be
-differences: at least one segment then holds the same n-grams in both. Documents with a segment in
-common are candidates and meet in a cluster, whatever frequent passages they share with others.
+Documents with equal sets form a class, and one document stands for it. Two others can only be
+similar if they share one of their rarest n-grams: with all n-grams in one order, similar sets have one
+in common among the first ``n - needed + 1`` of each. Documents that share such a key are candidates
+and meet in a cluster. The order is by rarity, as counted over all texts in a sketch of fixed size,
+so frequent passages don't make keys. Any common order gives the same links; a fuller
+sketch only makes clusters larger.
 
 In a cluster, each document's similar ones are found by T-occurrence search with DivideSkip: its
 longest inverted lists are set aside, the short ones are merged with a heap, and documents that
@@ -26,7 +28,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.graph import components
@@ -34,6 +36,8 @@ from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words,
 
 #: n-grams of the documents that are searched together, about.
 CHUNK_GRAMS = 2_000_000
+#: Counters in each row of the sketch that tells how rare n-grams are.
+COUNTERS = 1 << 20
 #: DivideSkip's weight of a merge step against a binary search.
 MERGE_WEIGHT = 0.01
 
@@ -45,18 +49,9 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    def size_classes(self, largest: int) -> tuple[np.ndarray, np.ndarray]:
-        """First sizes of the classes, and the most n-grams in which two similar sets may differ.
-
-        A set is similar only to sets of its own class and of the ones beside it. The bound holds
-        for pairs whose larger set is in the class.
-        """
-        starts = [1]
-        while starts[-1] <= largest:
-            starts.append(starts[-1] * 100 // self.percent + 1)
-        starts.append(starts[-1] * 100 // self.percent + 1)
-        first = np.array(starts, np.int64)
-        return first[:-1], 2 * (first[1:] - 1) * (100 - self.percent) // (100 + self.percent)
+    def keys(self, sizes: np.ndarray) -> np.ndarray:
+        """How many n-grams, in a common order, similar sets must have one in common of."""
+        return np.where(sizes > 0, sizes + (-sizes * self.percent // 100) + 1, 0)
 
     def linked(self, shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (size + sizes - shared)
@@ -74,60 +69,93 @@ def gram_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarr
     return found[new], np.bincount(owner[new], minlength=len(texts))
 
 
-def segment_keys(found: np.ndarray, counts: np.ndarray, like: Similarity) -> list[np.ndarray]:
-    """Hashes of each text's segments, under the cuts of its size class and of the next."""
-    firsts, differences = like.size_classes(int(counts.max(initial=1)))
-    owner, out = np.repeat(np.arange(len(counts)), counts), []
-    for step in (0, 1):
-        kind = np.searchsorted(firsts, counts, side="right") - 1 + step
-        allowed = np.where(counts > 0, differences[np.minimum(kind, len(differences) - 1)], 0)
-        # Some segments more than needed, as empty ones don't count unless very many are empty.
-        parts = np.where(counts > 0, allowed + 1 + np.where(allowed > 0, -(-allowed // 8) + 1, 0), 0)
-        start = np.cumsum(parts) - parts
-        at = start[owner] + (mix(found + np.uint64(1)) % parts[owner].astype(np.uint64)).astype(np.int64)
-        sums, filled = np.zeros(int(parts.sum()), np.uint64), np.zeros(int(parts.sum()), bool)
-        np.add.at(sums, at, mix(found))
-        filled[at] = True
-        text = np.repeat(np.arange(len(counts)), parts)
-        place = np.arange(len(text)) - start[text]
-        keys = mix(sums + mix((kind[text].astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64)))
-        empty = parts - np.bincount(text[filled], minlength=len(counts))
-        keep = filled | (empty >= parts - allowed)[text]
-        out.append((keys[keep], text[keep]))
-    keys, text = (np.concatenate(x) for x in zip(*out, strict=True))
-    order = np.argsort(text, kind="stable")
-    return np.split(keys[order].view(np.int64), np.cumsum(np.bincount(text, minlength=len(counts)))[:-1])
-
-
-def set_digests(like: Similarity):
-    """Column function: the size and a 128-bit digest of a text's set."""
-
-    @F.arrow_udf("struct<n:bigint,high:bigint,low:bigint>")
-    def digest(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(texts):
-            found, counts = gram_sets(part.to_pylist(), like.words)
-            ends = np.cumsum(counts)
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(k)))]) for k in (1, 2)]
-            columns = [counts, *((s[ends] - s[ends - counts]).view(np.int64) for s in sums)]
-            out.append(pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n", "high", "low"]))
-        return pa.concat_arrays(out)
+class Rarity:
+    """Counts of n-grams in two rows of ``width`` counters, a power of two."""
+
+    def __init__(self, width: int):
+        self.width = width
+        self.counts = np.zeros((2, width), np.uint32)
+
+    def slots(self, found: np.ndarray) -> np.ndarray:
+        return np.stack([found, found >> np.uint64(32)]) & np.uint64(self.width - 1)
+
+    def add(self, found: np.ndarray) -> None:
+        for row, slots in zip(self.counts, self.slots(found).astype(np.int64), strict=True):
+            row += np.bincount(slots, minlength=self.width).astype(np.uint32)
+
+    def logarithms(self) -> np.ndarray:
+        """The counts in a byte each, close enough to tell rare from frequent."""
+        return np.round(7 * np.log2(1 + self.counts.astype(np.float64))).astype(np.uint8)
+
+
+def rare_keys(found: np.ndarray, counts: np.ndarray, like: Similarity, logarithms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest n-grams of each text that a similar one must share one of, and how many they are."""
+    first, second = Rarity(logarithms.shape[1]).slots(found)
+    times = np.minimum(logarithms[0][first], logarithms[1][second])
+    owner = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((found, times, owner))
+    wanted = like.keys(counts)
+    nth = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return found[order][nth < wanted[owner]], wanted
 
-    return digest
 
+SURVEY = "doc bigint, n bigint, high bigint, low bigint, part int, counts binary"
+_TYPES = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
+_NAMES = [x.split()[0] for x in SURVEY.split(", ")]
+#: Counters that are sent together.
+PART = 1 << 16
 
-def set_segments(like: Similarity):
-    """Column function: the keys of the segments of a text's set."""
+
+def survey_texts(like: Similarity, width: int):
+    """For ``mapInArrow`` over doc and text: size and 128-bit digest of each set, then the counters."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity = Rarity(width)
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column(1)):
+                found, counts = gram_sets(part.to_pylist(), like.words)
+                rarity.add(found)
+                ends = np.cumsum(counts)
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(k)))]) for k in (1, 2)]
+                columns = [counts, *((s[ends] - s[ends - counts]).view(np.int64) for s in sums)]
+                docs, done = batch.column(0).slice(done, len(part)), done + len(part)
+                empty = [pa.nulls(len(part), t) for t in _TYPES[4:]]
+                yield pa.RecordBatch.from_arrays([docs, *map(pa.array, columns), *empty], _NAMES)
+        if rarity.counts.any():
+            yield from _counter_parts(rarity.counts)
+
+    return survey
+
+
+def _counter_parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for place, part in enumerate(np.split(counts.ravel(), max(1, counts.size // PART))):
+        row = [None, None, None, None, place, part.tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _TYPES, strict=True)], _NAMES)
+
+
+def add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow`` over part and counts: one row for each part."""
+    sums: dict[int, np.ndarray] = {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        counts = np.frombuffer(row["counts"], np.uint32)
+        sums[row["part"]] = sums[row["part"]] + counts if row["part"] in sums else counts
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()])], ["part", "counts"])
+
+
+def text_keys(like: Similarity, logarithms: np.ndarray):
+    """Column function: the keys of a text's set."""
 
     @F.arrow_udf("array<bigint>")
-    def segments(texts: pa.Array) -> pa.Array:
+    def keys(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
-            keys = segment_keys(*gram_sets(part.to_pylist(), like.words), like)
-            out.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys))))
+            found, counts = rare_keys(*gram_sets(part.to_pylist(), like.words), like, logarithms)
+            out.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(found.view(np.int64))))
         return pa.concat_arrays(out)
 
-    return segments
+    return keys
 
 
 class Cluster:
@@ -204,18 +232,28 @@ def link_clusters(like: Similarity):
     return link
 
 
-def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``<id>, n_shingles, component_id`` for every row: the smallest id reachable by links."""
-    texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
-    sets = stored(texts.select("doc", set_digests(like)("text").alias("set")).select("doc", "set.*"), "gram-sets")
+def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text", counters: int = COUNTERS) -> DataFrame:
+    """``<id>, n_shingles, component_id`` for every row: the smallest id reachable by links.
+
+    N-grams are counted in two rows of ``counters`` (a power of two).
+    """
+    texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text"))
+    survey = stored(texts.mapInArrow(survey_texts(like, counters), SURVEY), "gram-sets")
+    sets = survey.where("part IS NULL").select("doc", "n", "high", "low")
     classes = stored(sets.where("n > 0").groupBy("high", "low").agg(F.min("doc").alias("first"), F.first("n").alias("n")), "gram-classes")
-    keyed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(set_segments(like)("text")).alias("key"))
-    lowest = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
-    meetings = keyed.select(F.col("doc").alias("a"), lowest.alias("b")).where("a <> b").distinct()
-    # Only the first document of each class goes on; a segment's lowest document is always one.
-    copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select(F.col("doc").alias("a"))
-    copies = copies.distinct().join(classes.select(F.col("first").alias("a")), "a", "left_anti")
-    clusters = components(meetings.join(copies, "a", "left_anti"))
+    parts = survey.where("part IS NOT NULL").select("part", "counts").repartition("part").mapInArrow(add_counters, "part int, counts binary")
+    rarity = Rarity(counters)
+    if counted := sorted(parts.collect()):  # of fixed size
+        rarity.counts = np.frombuffer(b"".join(r.counts for r in counted), np.uint32).reshape(2, -1)
+
+    # Only the first document of each class goes on.
+    copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select("doc")
+    copies = copies.distinct().join(classes.select(F.col("first").alias("doc")), "doc", "left_anti")
+    keyed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", text_keys(like, rarity.logarithms())("text").alias("keys"))
+    keyed = stored(keyed.join(copies, "doc", "left_anti"), "rare-keys").select("doc", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    meetings = keyed.join(shared, "key").where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
+    clusters = components(meetings)
 
     members = clusters.join(classes.select(F.col("first").alias("node"), "n"), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / CHUNK_GRAMS).cast("int").alias("chunks"))
