@@ -6,7 +6,8 @@ hold its smallest n-gram share that min-hash. A passage thus lies in a window of
 the min-hashes of two such windows make a key. Documents with the same key are compared with the
 first of them. Where that one ends before a passage does, documents that go on with the same n-gram
 are compared with the first of their own, until none is left. Each passage is reported in all
-documents but the first that has it.
+documents but the first that has it. Of exact copies of a text only the first is searched; the others
+have one passage, the whole text.
 
 Texts that are null or shorter than a passage have none. Repetition within one document doesn't
 count, nor do rows without an id. Rows that share an id are one document. Documents of any length
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
 
+WORD = r"[^\x20\x09-\x0D]+"
 WORDS = 5
 SIMILARITY = 0.8
 MIN_WORDS = 50
@@ -272,27 +274,37 @@ def compare_with_first(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def exact_copies(texts: DataFrame) -> DataFrame:
+    """``doc, digest, first, n_words`` of the texts that an earlier document has as well."""
+    digests = texts.select("doc", "digest", F.regexp_count("text", F.lit(WORD)).alias("n_words"))
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return digests.join(firsts, "digest").where("doc <> first").select("doc", "digest", "first", F.col("n_words").cast("bigint").alias("n_words"))
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``<id>, first_<id>, start_word, n_words, similarity`` of passages that an earlier document has.
 
     Words are counted from 0 in the text split at ASCII white space.
     """
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
+    texts = texts.withColumn("digest", F.md5("text"))
+    copies = stored(exact_copies(texts), "exact-copies")
+    found = copies.where(F.col("n_words") >= MIN_WORDS).select("doc", "first", F.lit(0).cast("bigint").alias("start_word"), "n_words", F.lit(1.0).alias("similarity"))
+    texts = texts.join(copies.select("doc", "digest"), ["doc", "digest"], "left_anti").drop("digest")
     single = texts.select("doc", F.crc32("text").alias("version"), F.explode(F.arrow_udf(text_windows, WINDOWS)("text")).alias("w"))
     single = stored(single.select("doc", "version", "w.*"), "passage-windows")
     # Only min-hashes that several documents have can be part of a common key.
     single = single.join(shared_keys(single), "key", "left_semi").groupBy("doc", "version")
     joint = single.agg(F.collect_list(F.struct("key", "at", "start", "stop")).alias("windows"))
     windows = stored(joint.select("doc", F.explode(F.arrow_udf(joint_windows, WINDOWS)("windows")).alias("w")).select("doc", "w.*"), "passage-keys")
-    found = None
     while True:
         met = windows.join(shared_keys(windows), "key").where("doc <> first").groupBy("doc", "first")
         pairs = stored(met.agg(F.collect_set(F.struct("at", "start", "stop")).alias("windows")), "passage-pairs")
-        if found is not None and pairs.isEmpty():
+        if pairs.isEmpty():
             return found.distinct().select(F.col("doc").alias(id), F.col("first").alias(f"first_{id}"), "start_word", "n_words", "similarity")
         compared = stored(compare_with_first(texts, pairs), "passages")
         passed = compared.where("key IS NULL").select("doc", "first", "start_word", "n_words", "similarity")
-        found = passed if found is None else found.union(passed)
+        found = found.union(passed)
         windows = compared.where("key IS NOT NULL").select("doc", "key", "at", "start", "stop")
 
 
@@ -301,7 +313,7 @@ def without_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, gone in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
         if text and gone:
-            words = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)] + [len(text)]
+            words = [m.start() for m in re.finditer(WORD, text)] + [len(text)]
             drop = np.zeros(len(words) - 1, bool)
             for span in gone:
                 drop[span["start_word"] : span["start_word"] + span["n_words"]] = True
