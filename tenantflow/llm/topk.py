@@ -8,7 +8,7 @@ The shards' best are merged in the end.
 
 Vectors that are null or hold null or non-finite components take no part, nor do rows without an
 id. A shorter vector counts as filled up with zeros. Ties go to the smaller id; a query's own id is
-never among its results; repeated rows are results each.
+never among its results; repeated rows are results each. Of a query's repeated rows one is asked.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ def usable(vector: str) -> Column:
 
 def shard_best(ids: np.ndarray, terms: np.ndarray, query_id: int, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the query's ``k`` best in a shard; ``terms`` has a row per dimension."""
+    others = ids != query_id
+    if not others.all():  # repeated rows of the query must not take its best places
+        ids, terms = ids[others], terms[:, others]
+    if not len(ids):
+        return ids, ids
     ends = np.stack([weights * terms.min(axis=1), weights * terms.max(axis=1)])
     least, bounds = ends.min(axis=0), np.abs(ends[1] - ends[0])
     order = np.argsort(-bounds, kind="stable")
@@ -40,13 +45,12 @@ def shard_best(ids: np.ndarray, terms: np.ndarray, query_id: int, weights: np.nd
         taken = order[start : start + TERMS_AT_ONCE]
         values = terms[taken] if len(alive) == len(ids) else terms[np.ix_(taken, alive)]
         partial = partial + weights[taken] @ values - least[taken].sum()
-        if len(alive) > k:  # one more than k: the query itself may be among them
-            kth = np.partition(partial, len(partial) - k - 1)[len(partial) - k - 1]
+        if len(alive) > k:
+            kth = np.partition(partial, len(partial) - k)[len(partial) - k]
             reach = partial + left[min(start + TERMS_AT_ONCE, len(order))] >= kth
             if left[min(start + TERMS_AT_ONCE, len(order))] < kth:  # the terms left are non-essential
                 partial, alive = partial[reach], alive[reach]
-    own = ids[alive] != query_id
-    found, scores = ids[alive][own], partial[own] + least.sum()
+    found, scores = ids[alive], partial + least.sum()
     best = np.lexsort((found, -scores))[:k]
     return found[best], scores[best]
 
@@ -70,7 +74,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id", ve
         return rows, -(-count // per_part) or 1, width or 0
 
     vectors, shards, width = prepared(vectors, SHARD_ROWS)
-    queries, blocks, query_width = prepared(queries, QUERY_ROWS)
+    queries, blocks, query_width = prepared(queries.dropDuplicates([id]), QUERY_ROWS)
     width = max(width, query_width, 1)
 
     def packed(rows: DataFrame, parts: int) -> DataFrame:
