@@ -92,6 +92,21 @@ def test_top_k_matches_all_products(spark):
     assert found == {q: sorted((-int(s), i) for i, s in enumerate(scores[q]) if i != q)[:15] for q in range(0, 240, 20)}
 
 
+def test_top_k_of_repeated_rows(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.integers(-9, 9, 5).tolist()) for i in range(60)]
+    rows += [(0, [99] * 5), (0, [98] * 5), (7, [50] * 5), *rows[:20] * 2]  # made-up repeats, some with other vectors
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    queries = vectors.where("vec_id IN (0, 10, 20)").limit(100)
+    found = defaultdict(list)
+    for r in topk.top_k(vectors, queries, 5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((-r.score, r.vec_id))
+    for q in (10, 20):
+        own = np.array(dict(rows)[q])
+        assert found[q] == sorted((-int(own @ np.array(v)), i) for i, v in rows if i != q)[:5]
+    assert len(found[0]) == 5 and all(i != 0 for _, i in found[0])
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0])]
     assert [r[0] for r in spark.createDataFrame(rows, "id long, v array<double>").where(topk.usable("v")).collect()] == [1]
@@ -167,6 +182,28 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
         assert "contact" not in r.clean
 
 
+@pytest.mark.parametrize("others", [0, 1200])
+def test_pages_that_are_mostly_menu_are_rejected_in_a_host_of_any_size(spark, others):
+    # Made-up pages: a menu of 30 words in three lines, and 20 words of their own; then unrelated ones.
+    menu = "\n".join(_passage(90 + k, 10) for k in range(3))
+    rows = [(i, f"{menu}\n{_passage(2000 + i, 20)}", "a") for i in range(100)]
+    rows += [(1000 + i, f"{_passage(4000 + i, 60)}", "a") for i in range(others)]
+    rated = quality.rate_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id for r in rated if r.quality.kept} == {1000 + i for i in range(others)}
+    assert {len(r.quality.common or []) for r in rated if r.doc_id < 1000} == {3}
+
+
+@pytest.mark.parametrize("edits", [0.01, 0.03, 0.06])
+def test_copies_with_edited_words_are_kept(spark, edits):
+    rng, words = np.random.default_rng(8), _passage(97, 240).split()
+    rows = []
+    for i in range(60):  # made-up edits of single words, in lines of 12
+        own = [f"new{rng.integers(1 << 40)}" if rng.random() < edits else w for w in words]
+        rows.append((i, "\n".join(" ".join(own[k : k + 12]) for k in range(0, 240, 12)), "a"))
+    rated = quality.rate_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert all(r.quality.kept for r in rated)
+
+
 def test_edited_copies_are_no_page_furniture(spark):
     banner, clean = _passage(98, 8), [_passage(200 + k, 9) for k in range(12)]
     rows = [(i, f"{banner}\n{_passage(300 + i, 60)}", "a") for i in range(120)]
