@@ -20,11 +20,22 @@ from tenantflow.session import prepare, scratch_path
 SLICE_BYTES = 1 << 19
 
 
+#: Whether executors delete a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: its lineage ends there."""
+    """Write ``df`` to the shared folder and read it back: its lineage ends there.
+
+    Its shuffle files go once it is written, as nothing reads them again.
+    """
     spark: SparkSession = prepare(df.sparkSession)
-    path = scratch_path(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    path, before = scratch_path(spark, label), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
