@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.graph import components
-from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
+from tenantflow.llm.texts import hash_words, mix, shingles, slices, small, split_words, stored
 
 #: n-grams of the documents that are searched together, about.
 CHUNK_GRAMS = 2_000_000
@@ -248,11 +248,11 @@ def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "do
 
     # Only the first document of each class goes on.
     copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select("doc")
-    copies = copies.distinct().join(classes.select(F.col("first").alias("doc")), "doc", "left_anti")
+    copies = small(copies.distinct().join(classes.select(F.col("first").alias("doc")), "doc", "left_anti"), "set-copies")
     keyed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", text_keys(like, rarity.logarithms())("text").alias("keys"))
     keyed = stored(keyed.join(copies, "doc", "left_anti"), "rare-keys").select("doc", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    meetings = keyed.join(shared, "key").where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
+    meetings = keyed.join(small(shared.select("key", "first"), "shared-keys"), "key").where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
     clusters = components(meetings)
 
     members = clusters.join(classes.select(F.col("first").alias("node"), "n"), "node")
@@ -262,7 +262,7 @@ def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "do
         "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
     )
     tasks = met.select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cluster"))
-    texts = texts.where("text IS NOT NULL").join(tasks.withColumnRenamed("node", "doc"), "doc")
+    texts = texts.where("text IS NOT NULL").join(small(tasks.withColumnRenamed("node", "doc"), "clusters"), "doc")
     links = texts.repartition("cluster").sortWithinPartitions("cluster", "doc").mapInArrow(link_clusters(like), "a bigint, b bigint")
     found = components(links).select(F.col("node").alias("first"), "component")
 

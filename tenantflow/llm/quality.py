@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
+from tenantflow.llm.texts import hash_words, mix, shingles, slices, small, split_words, stored
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -121,7 +121,7 @@ def common_lines(rated: DataFrame, max_docs: int = MAX_DOCS, line_chance: float
     order of frequency: edits move it little, and lines that other texts have too come last. So they
     count as a few texts, however many there are.
     """
-    columns = [F.col(f"stats.{c}") for c in ("n_words", "lines", "line_words", "grams")]
+    columns = [F.col(f"stats.{c}") for c in ("n_words", "lines", "line_words")]
     texts = rated.groupBy("host", "stats.digest").agg(F.first(F.struct(*columns)).alias("of"))
     lines = texts.select("host", "digest", "of.n_words", F.explode(F.arrays_zip("of.lines", "of.line_words")).alias("x"))
     lines = lines.select("host", "digest", "n_words", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
@@ -133,7 +133,9 @@ def common_lines(rated: DataFrame, max_docs: int = MAX_DOCS, line_chance: float
     )
     held = stored(held.withColumn("share", F.col("gone") / F.col("n_words")), "frequent-lines")
     much = held.where(F.col("share") > 1 - COPIED).select(F.col("host").alias("of_host"), F.col("digest").alias("of_digest"))
-    grams = texts.join(much, F.expr("digest = of_digest AND host <=> of_host")).select("host", "digest", F.posexplode("of.grams").alias("nth", "gram"))
+    known = rated.join(small(much, "texts-with-frequent-lines"), F.expr("stats.digest = of_digest AND host <=> of_host"))
+    known = known.groupBy("host", "stats.digest").agg(F.first("stats.grams").alias("grams"))
+    grams = known.select("host", "digest", F.posexplode("grams").alias("nth", "gram"))
     often = grams.groupBy("host", "gram").agg((F.count("*") > max_docs).alias("often")).withColumnsRenamed({"host": "of_host", "gram": "of_gram"})
     # The last quarter of a text's n-grams only counts for others, which may have smaller ones.
     edited = grams.where(F.col("nth") < GRAMS * 3 // 4).join(often, F.expr("gram = of_gram AND host <=> of_host")).groupBy("host", "digest")

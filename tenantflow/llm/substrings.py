@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.texts import hash_words, mix, shingles, slices, split_words, stored
+from tenantflow.llm.texts import hash_words, mix, shingles, slices, small, split_words, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = 5
@@ -288,7 +288,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     """
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
     texts = texts.withColumn("digest", F.md5("text"))
-    copies = stored(exact_copies(texts), "exact-copies")
+    copies = small(exact_copies(texts), "exact-copies")
     found = copies.where(F.col("n_words") >= MIN_WORDS).select("doc", "first", F.lit(0).cast("bigint").alias("start_word"), "n_words", F.lit(1.0).alias("similarity"))
     texts = texts.join(copies.select("doc", "digest"), ["doc", "digest"], "left_anti").drop("digest")
     single = texts.select("doc", F.crc32("text").alias("version"), F.explode(F.arrow_udf(text_windows, WINDOWS)("text")).alias("w"))

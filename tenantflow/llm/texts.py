@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantflow.session import prepare, scratch_path
 
@@ -39,6 +40,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers each that may be sent to all tasks.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame, label: str) -> DataFrame:
+    """``df``, stored, and sent to all tasks of a join if it turns out small; else Spark shuffles both sides."""
+    df = stored(df, label)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in parts of about ``limit`` bytes."""
     if not len(texts):
