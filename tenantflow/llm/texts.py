@@ -6,6 +6,7 @@ Words are runs of anything but ASCII white space (``[^\\x20\\x09-\\x0D]+``), whi
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,14 @@ def small(df: DataFrame, label: str) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on while other tasks need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in parts of about ``limit`` bytes."""
     if not len(texts):
@@ -58,6 +67,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True):
         yield texts.slice(start, stop - start)
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
