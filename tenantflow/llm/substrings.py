@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.texts import hash_words, mix, shingles, slices, small, split_words, stored
+from tenantflow.llm.texts import forget, hash_words, mix, shingles, slices, small, split_words, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = 5
@@ -292,14 +292,19 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     found = copies.where(F.col("n_words") >= MIN_WORDS).select("doc", "first", F.lit(0).cast("bigint").alias("start_word"), "n_words", F.lit(1.0).alias("similarity"))
     texts = texts.join(copies.select("doc", "digest"), ["doc", "digest"], "left_anti").drop("digest")
     single = texts.select("doc", F.crc32("text").alias("version"), F.explode(F.arrow_udf(text_windows, WINDOWS)("text")).alias("w"))
-    single = stored(single.select("doc", "version", "w.*"), "passage-windows")
+    all_windows = stored(single.select("doc", "version", "w.*"), "passage-windows")
     # Only min-hashes that several documents have can be part of a common key.
-    single = single.join(shared_keys(single), "key", "left_semi").groupBy("doc", "version")
+    single = all_windows.join(shared_keys(all_windows), "key", "left_semi").groupBy("doc", "version")
     joint = single.agg(F.collect_list(F.struct("key", "at", "start", "stop")).alias("windows"))
     windows = stored(joint.select("doc", F.explode(F.arrow_udf(joint_windows, WINDOWS)("windows")).alias("w")).select("doc", "w.*"), "passage-keys")
+    forget(all_windows)
+    used = windows
     while True:
         met = windows.join(shared_keys(windows), "key").where("doc <> first").groupBy("doc", "first")
         pairs = stored(met.agg(F.collect_set(F.struct("at", "start", "stop")).alias("windows")), "passage-pairs")
+        if used is not None:
+            forget(used)
+            used = None
         if pairs.isEmpty():
             return found.distinct().select(F.col("doc").alias(id), F.col("first").alias(f"first_{id}"), "start_word", "n_words", "similarity")
         compared = stored(compare_with_first(texts, pairs), "passages")

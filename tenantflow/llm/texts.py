@@ -41,6 +41,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def forget(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` wrote in this run, once nothing reads it any more."""
+    files = df.inputFiles()
+    if files:
+        jvm, session = df.sparkSession._jvm, df.sparkSession._jsparkSession
+        folder = jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+        folder.getFileSystem(session.sessionState().newHadoopConf()).delete(folder, True)
+
+
 #: Rows of a few numbers each that may be sent to all tasks.
 BROADCAST_ROWS = 1_000_000
 
