@@ -2,8 +2,9 @@
 
 Documents with equal sets form a class, and one document stands for it. Others can only be similar
 if their sets differ in few n-grams. So the hash space is cut into more segments than there may be
-differences: at least one segment then holds the same n-grams in both. Documents with a segment in
-common are candidates and meet in a cluster, whatever frequent passages they share with others.
+differences: some segments then hold the same n-grams in both. Each document leaves out its most
+frequent segments, all but one of those that similar sets must have in common. Documents with one of
+the others in common are candidates and meet in a cluster, whatever frequent passages they share.
 
 In a cluster, each document's similar ones are found by T-occurrence search with DivideSkip: its
 longest inverted lists are set aside, the short ones are merged with a heap, and documents that
@@ -34,6 +35,8 @@ from tenantflow.llm.texts import hash_words, mix, shingles, slices, small, split
 
 #: n-grams of the documents that are searched together, about.
 CHUNK_GRAMS = 2_000_000
+#: A set is cut into one more segment for every so many differences allowed.
+SPARE = 4
 #: DivideSkip's weight of a merge step against a binary search.
 MERGE_WEIGHT = 0.01
 
@@ -74,15 +77,19 @@ def gram_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarr
     return found[new], np.bincount(owner[new], minlength=len(texts))
 
 
-def segment_keys(found: np.ndarray, counts: np.ndarray, like: Similarity) -> list[np.ndarray]:
-    """Hashes of each text's segments, under the cuts of its size class and of the next."""
+def segment_keys(found: np.ndarray, counts: np.ndarray, like: Similarity) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of each text's segments, and how many of them any similar set has as well.
+
+    Each text has two entries: its segments under the cut of its size class, and of the next.
+    """
     firsts, differences = like.size_classes(int(counts.max(initial=1)))
-    owner, out = np.repeat(np.arange(len(counts)), counts), []
+    owner, made = np.repeat(np.arange(len(counts)), counts), []
     for step in (0, 1):
         kind = np.searchsorted(firsts, counts, side="right") - 1 + step
         allowed = np.where(counts > 0, differences[np.minimum(kind, len(differences) - 1)], 0)
-        # Some segments more than needed, as empty ones don't count unless very many are empty.
-        parts = np.where(counts > 0, allowed + 1 + np.where(allowed > 0, -(-allowed // 8) + 1, 0), 0)
+        # Each difference spoils one segment at most, so similar sets agree in the spare ones.
+        spare = np.where(counts > 0, 1 + np.where(allowed > 0, -(-allowed // SPARE) + 1, 0), 0)
+        parts = allowed + spare
         start = np.cumsum(parts) - parts
         at = start[owner] + (mix(found + np.uint64(1)) % parts[owner].astype(np.uint64)).astype(np.int64)
         sums, filled = np.zeros(int(parts.sum()), np.uint64), np.zeros(int(parts.sum()), bool)
@@ -91,12 +98,15 @@ def segment_keys(found: np.ndarray, counts: np.ndarray, like: Similarity) -> lis
         text = np.repeat(np.arange(len(counts)), parts)
         place = np.arange(len(text)) - start[text]
         keys = mix(sums + mix((kind[text].astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64)))
+        # Empty segments are left out, unless they may be all that two similar sets agree in.
         empty = parts - np.bincount(text[filled], minlength=len(counts))
-        keep = filled | (empty >= parts - allowed)[text]
-        out.append((keys[keep], text[keep]))
-    keys, text = (np.concatenate(x) for x in zip(*out, strict=True))
-    order = np.argsort(text, kind="stable")
-    return np.split(keys[order].view(np.int64), np.cumsum(np.bincount(text, minlength=len(counts)))[:-1])
+        keep = filled | (empty >= spare)[text]
+        made.append((keys[keep], 2 * text[keep] + step, np.maximum(spare - empty, 1)))
+    keys, entry, needed = zip(*made, strict=True)
+    keys, entry = np.concatenate(keys), np.concatenate(entry)
+    order = np.argsort(entry, kind="stable")
+    ends = np.cumsum(np.bincount(entry, minlength=2 * len(counts)))
+    return np.split(keys[order].view(np.int64), ends[:-1]), np.stack(needed, axis=1).ravel()
 
 
 def set_digests(like: Similarity):
@@ -117,14 +127,16 @@ def set_digests(like: Similarity):
 
 
 def set_segments(like: Similarity):
-    """Column function: the keys of the segments of a text's set."""
+    """Column function: for both cuts of a text's set, its keys and how many of them similar sets share."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<needed:int,keys:array<bigint>>>")
     def segments(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
-            keys = segment_keys(*gram_sets(part.to_pylist(), like.words), like)
-            out.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys))))
+            keys, needed = segment_keys(*gram_sets(part.to_pylist(), like.words), like)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
+            cuts = pa.StructArray.from_arrays([pa.array(needed, pa.int32()), lists], ["needed", "keys"])
+            out.append(pa.ListArray.from_arrays(pa.array(np.arange(0, len(cuts) + 1, 2), pa.int32()), cuts))
         return pa.concat_arrays(out)
 
     return segments
@@ -204,18 +216,32 @@ def link_clusters(like: Similarity):
     return link
 
 
+def candidates(texts: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs ``a, b`` that connect every two documents whose sets may be similar.
+
+    Similar sets have several segments in common, so each may leave out all but one of them. It
+    leaves out those that most documents have, and its other segments decide whom it meets.
+    """
+    cuts = texts.select("doc", F.crc32("text").alias("version"), F.posexplode(set_segments(like)("text")).alias("cut", "s"))
+    keyed = cuts.select("doc", (2 * F.col("version") + F.col("cut")).alias("version"), "s.needed", F.explode("s.keys").alias("key"))
+    shared = small(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-segments")
+    commonest = Window.partitionBy("doc", "version").orderBy(F.desc("n"), F.desc("key"))
+    ranked = keyed.join(shared, "key").withColumn("rank", F.row_number().over(commonest))
+    used = stored(ranked.where("rank >= needed").select("doc", "key"), "segments")
+    firsts = used.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return used.join(firsts, "key").where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
+
+
 def join_similar(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
     """``<id>, n_shingles, component_id`` for every row: the smallest id reachable by links."""
     texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
     sets = stored(texts.select("doc", set_digests(like)("text").alias("set")).select("doc", "set.*"), "gram-sets")
     classes = stored(sets.where("n > 0").groupBy("high", "low").agg(F.min("doc").alias("first"), F.first("n").alias("n")), "gram-classes")
-    keyed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(set_segments(like)("text")).alias("key"))
-    lowest = F.first("doc").over(Window.partitionBy("key").orderBy("doc"))
-    meetings = keyed.select(F.col("doc").alias("a"), lowest.alias("b")).where("a <> b").distinct()
-    # Only the first document of each class goes on; a segment's lowest document is always one.
-    copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select(F.col("doc").alias("a"))
-    copies = copies.distinct().join(classes.select(F.col("first").alias("a")), "a", "left_anti")
-    clusters = components(meetings.join(copies, "a", "left_anti"))
+    # Only the first document of each class is searched.
+    copies = sets.join(classes.select("high", "low", "first"), ["high", "low"]).where("doc <> first").select("doc")
+    copies = copies.distinct().join(classes.select(F.col("first").alias("doc")), "doc", "left_anti")
+    single = texts.where("doc IS NOT NULL AND text IS NOT NULL").join(small(copies, "gram-copies"), "doc", "left_anti")
+    clusters = components(candidates(single, like))
 
     members = clusters.join(classes.select(F.col("first").alias("node"), "n"), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / CHUNK_GRAMS).cast("int").alias("chunks"))
