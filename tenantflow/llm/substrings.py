@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations, groupby
-from operator import itemgetter
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -154,15 +154,6 @@ def runs(places: np.ndarray, gap: int) -> list[np.ndarray]:
     return np.split(places, np.flatnonzero(np.diff(places) > gap) + 1) if len(places) else []
 
 
-def likeness(mine: np.ndarray, other: np.ndarray) -> float:
-    """Similarity of some n-grams with the stretch of ``other`` that holds most of them."""
-    mine = np.unique(mine)
-    there = max(runs(np.flatnonzero(np.isin(other, mine)), 2 * WORDS), key=len)
-    theirs = np.unique(other[there[0] : there[-1] + 1])
-    common = len(np.intersect1d(mine, theirs, assume_unique=True))
-    return common / (len(mine) + len(theirs) - common)
-
-
 def longest_alike(places: np.ndarray, there: np.ndarray) -> tuple[int, int]:
     """First and last of the shared n-grams around the longest stretch that is similar enough.
 
@@ -179,14 +170,44 @@ def longest_alike(places: np.ndarray, there: np.ndarray) -> tuple[int, int]:
     return first, int(last[first])
 
 
-def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterator[tuple[int, int, float]]:
-    """First word, number of words and similarity of the passages that two documents share."""
-    covered = np.zeros(len(own), bool)
-    for window in windows:
-        covered[window["start"] : window["stop"]] = True
-    shared = np.flatnonzero(covered & np.isin(own, other))
-    order = np.argsort(other, kind="stable")
-    there = order[np.minimum(np.searchsorted(other[order], own[shared]), len(other) - 1)]
+@dataclass(frozen=True)
+class Leader:
+    """The n-grams of a group's first document, also in order of value, with the place of each."""
+
+    grams: np.ndarray
+    ordered: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray) -> Leader:
+        places = np.argsort(grams, kind="stable")
+        return cls(grams, grams[places], places)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram is in the document, and its first place there."""
+        if not len(self.grams):
+            return np.zeros(len(grams), bool), np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(self.ordered, grams), len(self.ordered) - 1)
+        return self.ordered[at] == grams, self.places[at]
+
+
+def likeness(mine: np.ndarray, leader: Leader) -> float:
+    """Similarity of some n-grams with the stretch of the first document that holds most of them."""
+    mine = np.unique(mine)
+    low, high = (np.searchsorted(leader.ordered, mine, side=side) for side in ("left", "right"))
+    times = high - low
+    found = leader.places[np.repeat(high - np.cumsum(times), times) + np.arange(times.sum())]
+    there = max(runs(np.sort(found), 2 * WORDS), key=len)
+    theirs = np.unique(leader.grams[there[0] : there[-1] + 1])
+    common = len(np.intersect1d(mine, theirs, assume_unique=True))
+    return common / (len(mine) + len(theirs) - common)
+
+
+def passages(own: np.ndarray, leader: Leader, shared: np.ndarray, there: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """First word, number of words and similarity of the passages that a text shares with ``leader``.
+
+    ``shared`` and ``there`` are the places of common n-grams in the two.
+    """
     cuts = np.flatnonzero(np.diff(shared) > 2 * WORDS) + 1
     waiting = list(zip(np.split(shared, cuts), np.split(there, cuts), strict=True))
     while waiting:
@@ -194,7 +215,7 @@ def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterato
         n_words = int(run[-1] - run[0]) + WORDS if len(run) else 0
         if n_words < MIN_WORDS:
             continue
-        similarity = likeness(own[run[0] : run[-1] + 1], other)
+        similarity = likeness(own[run[0] : run[-1] + 1], leader)
         if similarity >= SIMILARITY or len(run) == run[-1] - run[0] + 1:
             yield int(run[0]), n_words, similarity
             continue
@@ -210,50 +231,80 @@ def passages(own: np.ndarray, other: np.ndarray, windows: list[dict]) -> Iterato
         waiting += zip(np.split(run, cuts), np.split(there, cuts), strict=True)
 
 
-def continuations(own: np.ndarray, other: np.ndarray, first: int, windows: list[dict], found: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
-    """Key, place, start and stop where a text goes on after what ``first`` shares with it.
+def continuations(own: np.ndarray, known: np.ndarray, first: int, windows: tuple[np.ndarray, ...], found: list[tuple]) -> tuple[np.ndarray, ...]:
+    """Keys, places, starts and stops where a text goes on after what ``first`` shares with it.
 
-    A passage that ``first`` holds in part has the n-gram next to that part, before or after it. The
-    one a few words on serves where that n-gram was edited. Passages found need no other document.
+    ``known`` tells which of the text's n-grams ``first`` has. A passage that it holds in part has the
+    n-gram next to that part, before or after it. The one a few words on serves where that n-gram was
+    edited. Passages found need no other document.
     """
     settled = np.zeros(len(own), bool)
     for start, n_words, _ in found:
         settled[start : start + n_words - WORDS + 1] = True
-    ends = np.concatenate([[-1], np.flatnonzero(~np.isin(own, other)), [len(own)]])
-    spans: dict[int, tuple[int, int]] = {}
-    for window in windows:
-        at, start, stop = window["at"], window["start"], min(window["stop"], len(own))
-        if at < stop and not settled[at]:
-            after = np.searchsorted(ends, at, side="right")
-            before, after = int(ends[after - 1]), int(ends[after])
-            for place in (before, before - WORDS, after, after + WORDS):
-                if start <= place < stop:
-                    low, high = spans.get(place, (start, stop))
-                    spans[place] = min(low, start), max(high, stop)
-    places = np.array(list(spans), np.int64)
-    keys = mix(own[places] + mix(np.array([first], np.int64).view(np.uint64))).view(np.int64)
-    for key, (place, (start, stop)) in zip(keys.tolist(), spans.items(), strict=True):
-        yield key, place, start, stop
+    at, start, stop = windows
+    inside = at < stop
+    inside[inside] = ~settled[at[inside]]
+    at, start, stop = at[inside], start[inside], stop[inside]
+    ends = np.concatenate([[-1], np.flatnonzero(~known), [len(own)]])
+    after = np.searchsorted(ends, at, side="right")
+    before, after = ends[after - 1], ends[after]
+    place = np.concatenate([before, before - WORDS, after, after + WORDS])
+    start, stop = np.tile(start, 4), np.tile(stop, 4)
+    fits = np.flatnonzero((start <= place) & (place < stop))
+    fits = fits[np.argsort(place[fits], kind="stable")]
+    place, start, stop = place[fits], start[fits], stop[fits]
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    if len(new):
+        place, start, stop = place[new], np.minimum.reduceat(start, new), np.maximum.reduceat(stop, new)
+    keys = mix(own[place] + mix(np.array([first], np.int64).view(np.uint64))).view(np.int64)
+    return keys, place, start, stop
+
+
+def compare_texts(own: np.ndarray, leader: Leader, first: int, windows: pa.StructArray) -> tuple[list[tuple], tuple[np.ndarray, ...]]:
+    """The passages that a text shares with its group's first document, and where it goes on."""
+    at, start, stop = (np.minimum(x.to_numpy(zero_copy_only=False), len(own)) for x in windows.flatten())
+    known, there = leader.find(own)
+    size = len(own) + 1
+    covered = np.cumsum(np.bincount(start, minlength=size) - np.bincount(stop, minlength=size))[:-1] > 0
+    shared = np.flatnonzero(covered & known)
+    found = list(passages(own, leader, shared, there[shared]))
+    return found, continuations(own, known, first, (at, start, stop), found)
+
+
+def compared_rows(docs: list[int], firsts: list[int], found: list[list[tuple]], left: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """The results of ``compare_texts`` for some documents as one batch: passages, then continuations."""
+    names, kinds = zip(*(x.split() for x in COMPARED.split(", ")), strict=True)
+    types = [{"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}[k] for k in kinds]
+    held = [p for own in found for p in own] or [()] * 3
+    held = list(zip(*held, strict=True)) if held[0] else held
+    places = [np.concatenate(x) for x in zip(*left, strict=True)]
+    n_found, n_left = len(held[0]), len(places[0])
+    owners = np.concatenate([np.repeat(np.arange(len(docs)), [len(x) for x in found]), np.repeat(np.arange(len(docs)), [len(x[0]) for x in left])])
+    columns = [pa.array(np.array(x, np.int64)[owners]) for x in (docs, firsts)]
+    columns += [pa.concat_arrays([pa.array(x, t), pa.nulls(n_left, t)]) for x, t in zip(held, types[2:5], strict=True)]
+    columns += [pa.concat_arrays([pa.nulls(n_found, t), pa.array(x).cast(t)]) for x, t in zip(places, types[5:], strict=True)]
+    return pa.RecordBatch.from_arrays(columns, names)
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each group's first document with the others, which follow it."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, group in groupby(rows, key=itemgetter("first", "part")):
-        first, found = None, []
-        for row in group:
-            grams, _ = text_grams([row["text"]])
-            if row["windows"] is None:
-                first = grams
-            elif first is not None:
-                held = list(passages(grams, first, row["windows"]))
-                found += [(row["doc"], row["first"], *p, *[None] * 4) for p in held]
-                left = continuations(grams, first, row["first"], row["windows"], held)
-                found += [(row["doc"], row["first"], *[None] * 3, *p) for p in left]
-        if found:
-            names, kinds = zip(*(x.split() for x in COMPARED.split(", ")), strict=True)
-            types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
-            yield pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
+    group, leader = None, None
+    for batch in batches:
+        docs, firsts, parts = (batch.column(c).to_pylist() for c in ("doc", "first", "part"))
+        windows, row = batch.column("windows"), 0
+        for texts in slices(batch.column("text")):
+            grams, counts = text_grams(texts.to_pylist())
+            results = []
+            for own in np.split(grams, np.cumsum(counts)[:-1]):
+                if group != (firsts[row], parts[row]):
+                    group, leader = (firsts[row], parts[row]), None
+                if not windows[row].is_valid:
+                    leader = Leader.of(own.copy())
+                elif leader is not None:
+                    results.append((docs[row], firsts[row], *compare_texts(own, leader, firsts[row], windows[row].values)))
+                row += 1
+            if results:
+                yield compared_rows(*map(list, zip(*results, strict=True)))
 
 
 def shared_keys(windows: DataFrame) -> DataFrame:
@@ -276,9 +327,9 @@ def compare_with_first(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def exact_copies(texts: DataFrame) -> DataFrame:
     """``doc, digest, first, n_words`` of the texts that an earlier document has as well."""
-    digests = texts.select("doc", "digest", F.regexp_count("text", F.lit(WORD)).alias("n_words"))
-    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return digests.join(firsts, "digest").where("doc <> first").select("doc", "digest", "first", F.col("n_words").cast("bigint").alias("n_words"))
+    firsts = small(texts.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"), "copied-texts")
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words")
+    return texts.join(firsts, "digest").where("doc <> first").select("doc", "digest", "first", n_words)
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -294,7 +345,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     single = texts.select("doc", F.crc32("text").alias("version"), F.explode(F.arrow_udf(text_windows, WINDOWS)("text")).alias("w"))
     all_windows = stored(single.select("doc", "version", "w.*"), "passage-windows")
     # Only min-hashes that several documents have can be part of a common key.
-    single = all_windows.join(shared_keys(all_windows), "key", "left_semi").groupBy("doc", "version")
+    shared = small(shared_keys(all_windows).select("key"), "shared-min-hashes")
+    single = all_windows.join(shared, "key").groupBy("doc", "version")
     joint = single.agg(F.collect_list(F.struct("key", "at", "start", "stop")).alias("windows"))
     windows = stored(joint.select("doc", F.explode(F.arrow_udf(joint_windows, WINDOWS)("windows")).alias("w")).select("doc", "w.*"), "passage-keys")
     forget(all_windows)

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken.load
 from pyspark.sql import functions as F
@@ -258,7 +259,8 @@ def test_similar_passages_are_found_beside_loosely_shared_text():
     edited = [f"new{i}" if i in (33, 66) or (i >= 100 and i % 8 == 4) else w for i, w in enumerate(words)]
     for turn in (1, -1):
         own, other = (substrings.text_grams([" ".join(x[::turn])])[0] for x in (edited, words))
-        (start, n_words, similarity), = substrings.passages(own, other, [{"start": 0, "stop": len(own)}])
+        whole = pa.array([{"at": 0, "start": 0, "stop": len(own)}])
+        ((start, n_words, similarity),), _ = substrings.compare_texts(own, substrings.Leader.of(other), 0, whole)
         assert similarity >= 0.8
         assert n_words >= 100
         assert start == 0 if turn == 1 else start + n_words == 160
