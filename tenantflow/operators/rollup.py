@@ -140,9 +140,9 @@ def rollup_runs(
 
     Run i sees rows received by r_i and rolls up the closed minutes in
     [mark_{i-1}, floor_minute(r_i)); rows that arrive after their minute was rolled up are
-    never added. All runs of one call are computed in a single Spark job: each distinct
-    minute is mapped to its run (a table bounded by the time span, not the rows) and joined
-    back. Each run's output is one partition named by its starting mark, overwritten on a
+    never added. All runs of one call are computed in a single pass over the requests: a
+    table of the minutes of each run, bounded by the time span and not the rows, is joined to
+    them. Each run's output is one partition named by its starting mark, overwritten on a
     rerun; the mark is written only after the data, so a crash between the two repeats the
     same partitions.
     """
@@ -160,13 +160,18 @@ def rollup_runs(
     window = requests.where((t >= F.lit(start)) & (t < F.lit(lo))).withColumn(
         "minute_start", F.date_trunc("minute", t)
     )
-    minutes = window.select("minute_start").distinct()
-    mapping = minutes.join(
-        F.broadcast(runs_df),
-        (F.col("minute_start") >= F.col("run_mark")) & (F.col("minute_start") < F.col("run_end")),
+    # The runs follow each other without a gap, so a minute of no later run is one of the first.
+    first_mark, _, first_time, first_id = runs[0]
+    last_minute = F.col("run_end") - F.expr("INTERVAL 1 MINUTE")
+    later = runs_df.where(F.col("run_id") != first_id).select(
+        F.explode(F.sequence("run_mark", last_minute, F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"),
+        "run_mark", "run_time", "run_id",
     )
-    counted = window.join(mapping, "minute_start").where(
-        F.col("received_at") <= F.col("run_time")
+    counted = (
+        window.join(later, "minute_start", "left")
+        .withColumn("run_mark", F.coalesce("run_mark", F.lit(first_mark)))
+        .withColumn("run_id", F.coalesce("run_id", F.lit(first_id)))
+        .where(F.col("received_at") <= F.coalesce("run_time", F.lit(first_time)))
     )
     out = with_mean(
         counted.groupBy("site_id", "minute_start", "run_mark", "run_id").agg(*measures())
