@@ -253,6 +253,17 @@ def test_passages_are_found_behind_documents_that_hold_parts_of_them(spark):
     assert {(r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in found} == wanted
 
 
+def test_edited_copies_are_compared_once(spark, monkeypatch):
+    pairs, compare = [], substrings.compare_with_first
+    monkeypatch.setattr(substrings, "compare_with_first", lambda texts, met: pairs.append(met.count()) or compare(texts, met))
+    words, rng = _passage(41, 400).split(), np.random.default_rng(41)
+    # Made-up copies of one text, each with two words of its own.
+    rows = [(i, " ".join(f"new{i}" if j in edits else w for j, w in enumerate(words))) for i in range(60) for edits in [set(rng.choice(400, 2))]]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(1, 60))
+    assert sum(pairs) < 2 * len(rows)
+
+
 def test_similar_passages_are_found_beside_loosely_shared_text():
     words = _passage(31, 160).split()
     # Made-up edits: two in the first 100 words, then every eighth word.
