@@ -1,5 +1,6 @@
 """Similarity joins that stay equi-joins: every pair that can pass the exact test shares at
-least one generated key, and no key generation depends on a cap.
+least one generated key, and no key generation depends on a cap. Keys take far more memory than the files
+they are made from, so they are merged and not sent to all tasks.
 
 * ``jaccard_pairs``      - set similarity with prefix filtering over a global token order.
 * ``edit_distance_pairs`` - edit distance at most ``d`` by an index of what deletions leave.
@@ -37,7 +38,7 @@ def jaccard_pairs(sets: DataFrame, id_col: str, tokens_col: str, threshold: floa
     prefix = ranked.where(
         F.col("pos") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - 1e-9) + 1
     ).select("id", "tok")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    a, b = prefix.alias("a"), prefix.alias("b").hint("merge")
     cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.id") < F.col("b.id"))).select(
         F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")
     ).distinct()
@@ -81,7 +82,7 @@ def edit_distance_pairs(
     texts = rows.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("s"), block.cast("string").alias("block"))
     start = F.substring("s", 1, KEY_CHARACTERS)
     keyed = texts.where("block IS NOT NULL").select("id", "s", F.explode(F.transform(deletions(start, max_distance), lambda t: F.xxhash64("block", t))).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
     near = F.levenshtein("a.s", "b.s", max_distance)
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))).where(near >= 0)
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), near.alias("distance")).distinct()
@@ -145,7 +146,7 @@ def overlap_pairs(rows: DataFrame, id_col: str, group_col: str, set_col: str) ->
         F.col(id_col).alias("id"), F.col(group_col).alias("g"), F.array_distinct(set_col).alias("set")
     ).where(F.size("set") > 0)
     el = items.select("id", "g", F.explode("set").alias("e"))
-    a, b = el.alias("a"), el.alias("b")
+    a, b = el.alias("a"), el.alias("b").hint("merge")
     shared = a.join(
         b, (F.col("a.g") == F.col("b.g")) & (F.col("a.e") == F.col("b.e")) & (F.col("a.id") < F.col("b.id"))
     ).groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).agg(

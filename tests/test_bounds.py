@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenantflow import testing
+from tenantflow.llm import url_filter
 from tenantflow.operators import joins, layout, running, search, similarity
 from tenantflow.plans import ads, devices, layout_jobs, payments
 from tenantflow.sources import catalog
@@ -134,6 +135,15 @@ def test_long_similar_texts_meet(spark):
     assert {(r.id_a, r.id_b) for r in similarity.edit_distance_pairs(rows, "id", "s", 2).where("id_a = 0").collect()} == {(0, 1), (0, 2), (0, 3), (0, 4)}
 
 
+def test_keys_made_from_small_files_are_not_sent_to_all_tasks(spark, tmp_path):
+    spark.range(50).selectExpr("id", "concat('user', id) AS s", "array(id % 7) AS tokens", "'a' AS g").write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    counts = rows.selectExpr("lpad(s, 6, '_') AS gram", "1L AS allowed", "2L AS blocked")
+    for found in (similarity.edit_distance_pairs(rows, "id", "s", 1), url_filter.log_ratios(counts)):
+        assert found.count() > 0
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_term_search_reads_its_part(spark, tmp_path):
     texts = ["SALE! sale, Sàle", "no diścount here", None, "", "sales", "Discount-sale", "ΣΑΛΕ"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
