@@ -89,10 +89,14 @@ def isolate_tenant(df: DataFrame, column: str, tenant, path: str) -> DataFrame:
     return df.sparkSession.read.schema(grouped.schema).parquet(path)
 
 
+#: Tasks move their own files into place. Else the driver moves all of them, one after another.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
 def split_by_tenant(df: DataFrame, column: str, path: str) -> DataFrame:
     """One folder (table) per non-NULL tenant under ``path``; returns rows per tenant read
     from the written folders."""
-    df.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(path)
+    df.where(F.col(column).isNotNull()).hint("rebalance", column).write.options(**COMMIT_IN_TASKS).partitionBy(column).parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 
