@@ -62,3 +62,13 @@ def test_neighbours_in_empty_tables(spark):
     vectors.build_index(rows, path)
     assert vectors.search_index(spark, path, rows).count() == 0
     assert vectors.exact_neighbours(rows, rows).count() == 0
+
+
+def test_many_equal_vectors_are_measured_in_parts(monkeypatch):
+    measured, plain = [], vectors.distances
+    monkeypatch.setattr(vectors, "distances", lambda items, queries, metric: measured.append(len(items)) or plain(items, queries, metric))
+    query, item, found = vectors.block_neighbours(np.arange(1000), np.ones((1000, 4)), np.ones((300, 4)), 2, "l2")
+    assert max(measured) <= vectors.PAIRS_AT_ONCE
+    assert query.tolist() == np.repeat(np.arange(300), 2).tolist()
+    assert item.tolist() == [0, 1] * 300
+    assert not found.any()
