@@ -93,10 +93,24 @@ def isolate_tenant(df: DataFrame, column: str, tenant, path: str) -> DataFrame:
 COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+def together_by_tenant(df: DataFrame, column: str, rows_per_file: int | None = None) -> DataFrame:
+    """The rows with each tenant's in one task, or in one for every ``rows_per_file`` of them.
+
+    The number of tasks is fixed: Spark would merge them by their bytes, but each file takes time as well.
+    """
+    files = F.ceil(F.count(F.lit(1)) / (rows_per_file or ROWS_PER_FILE)).alias("_files")
+    large = F.broadcast(df.groupBy(column).agg(files).where("_files > 1"))
+    hashed = [f.name for f in df.schema if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    part = F.pmod(F.xxhash64(*hashed), F.coalesce("_files", F.lit(1)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.join(large, column, "left").repartition(tasks, column, part).select(df.columns)
+
+
 def split_by_tenant(df: DataFrame, column: str, path: str) -> DataFrame:
     """One folder (table) per non-NULL tenant under ``path``; returns rows per tenant read
     from the written folders."""
-    df.where(F.col(column).isNotNull()).hint("rebalance", column).write.options(**COMMIT_IN_TASKS).partitionBy(column).parquet(path)
+    together = together_by_tenant(df.where(F.col(column).isNotNull()), column)
+    together.write.options(**COMMIT_IN_TASKS).partitionBy(column).parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 

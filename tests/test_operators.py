@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantflow.functions import expr as X
-from tenantflow.operators import joins, mutate, policy, similarity
+from tenantflow.operators import joins, layout, mutate, policy, similarity
 from tenantflow.plans import matching
 from tenantflow.sources import ingest
 
@@ -181,3 +181,13 @@ def test_interval_overlap_pairs(spark):
     df = spark.createDataFrame(rows, "id long, node string, s timestamp_ntz, e timestamp_ntz")
     got = {(r[0], r[1], r[2]) for r in joins.interval_overlap_pairs(df, "id", "s", "e", "node").collect()}
     assert got == {(1, 2, 3_600_000.0), (2, 3, 3_600_000.0)}
+
+
+def test_small_tenants_are_written_by_several_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 2000, 0, id % 40) AS tenant")
+    together = layout.together_by_tenant(rows, "tenant", rows_per_file=500)
+    tasks = together.withColumn("task", F.spark_partition_id()).groupBy("tenant").agg(F.collect_set("task"), F.count("*")).collect()
+    assert len({t for _, own, _ in tasks for t in own}) > 4
+    assert {len(own) for tenant, own, _ in tasks if tenant} == {1}
+    assert 1 < max(len(own) for tenant, own, _ in tasks if not tenant) <= 5
+    assert sum(n for *_, n in tasks) == 4000
