@@ -264,6 +264,16 @@ def test_edited_copies_are_compared_once(spark, monkeypatch):
     assert sum(pairs) < 2 * len(rows)
 
 
+def test_only_texts_with_shared_keys_are_read_again(spark, monkeypatch):
+    read, compare = [], substrings.compare_with_first
+    monkeypatch.setattr(substrings, "compare_with_first", lambda texts, met: read.append(texts.count()) or compare(texts, met))
+    shared = _passage(51, 100)
+    rows = [(i, f"{_passage(7000 + i, 60)} {shared if i < 3 else _passage(8000 + i, 100)}") for i in range(40)]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+    assert max(read) == 3
+
+
 def test_similar_passages_are_found_beside_loosely_shared_text():
     words = _passage(31, 160).split()
     # Made-up edits: two in the first 100 words, then every eighth word.
