@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -274,6 +275,18 @@ def test_only_texts_with_shared_keys_are_read_again(spark, monkeypatch):
     assert max(read) == 3
 
 
+def test_packing_does_not_shuffle_token_ids(spark):
+    lengths = [1 + i * i % 40 for i in range(500)]
+    rows = spark.createDataFrame([(i, n, bytes(4 * n)) for i, n in enumerate(lengths)], "doc_id int, length bigint, token_ids binary")
+    packed = packing.pack_pieces(rows.repartition(7), capacity=64)
+    assert "Exchange hashpartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+    places = sorted((r.sequence_id, r.offset, r.length) for r in packed.collect())
+    assert len(places) == 500
+    for (sequence, offset, n), (later, start, _) in pairwise(places):
+        assert start == (offset + n if later == sequence else 0)
+        assert offset + n <= 64
+
+
 def test_similar_passages_are_found_beside_loosely_shared_text():
     words = _passage(31, 160).split()
     # Made-up edits: two in the first 100 words, then every eighth word.
