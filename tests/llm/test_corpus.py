@@ -124,6 +124,23 @@ def test_token_ids_round_trip(odd_docs, tokenizer_dir):
         assert row.c.decoded.decode() == (row.text or "")
 
 
+def test_token_ids_of_long_texts_and_later_batches(monkeypatch, tokenizer_dir):
+    merged, merge = [], byte_bpe.merge_matches
+    monkeypatch.setattr(byte_bpe, "merge_matches", lambda new, vocabulary: merged.extend(new.to_pylist()) or merge(new, vocabulary))
+    monkeypatch.setattr(byte_bpe, "SPLIT_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "KEPT_MATCHES", 400)
+    path = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
+    pattern = byte_bpe.PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=tiktoken.load.load_tiktoken_bpe(path), special_tokens={})
+    codec, text = byte_bpe.Codec(path), "  " + _passage(61, 90).replace(" ", "\n\n", 3).replace(" ", "  ", 9) + " it's 12! \n"
+    batches = [[text, None], [text[::-1], "", text], [_passage(62, 500)], [text], ["  ", None], [None]]
+    for batch in batches:
+        ids, ends = codec.encode(pa.array(batch, pa.string()))
+        assert [ids[a:b].tolist() for a, b in pairwise(ends)] == [library.encode_ordinary(t or "") for t in batch]
+        if batch == batches[1]:
+            assert len(merged) == len(set(merged))
+
+
 def test_token_counts_match_the_library(odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
