@@ -282,6 +282,17 @@ def test_edited_copies_are_compared_once(spark, monkeypatch):
     assert sum(pairs) < 2 * len(rows)
 
 
+def test_heavily_edited_copies_take_few_turns(spark, monkeypatch):
+    turns, compare = [], substrings.compare_with_first
+    monkeypatch.setattr(substrings, "compare_with_first", lambda texts, met: turns.append(1) or compare(texts, met))
+    words, rng = _passage(42, 300).split(), np.random.default_rng(42)
+    # Made-up copies of one text, so heavily edited that few of them are similar.
+    rows = [(i, " ".join(f"new{i}" if rng.random() < 0.02 else w for w in words)) for i in range(120)]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(1, 120))
+    assert len(turns) <= 6
+
+
 def test_only_texts_with_shared_keys_are_read_again(spark, monkeypatch):
     read, compare = [], substrings.compare_with_first
     monkeypatch.setattr(substrings, "compare_with_first", lambda texts, met: read.append(texts.count()) or compare(texts, met))
