@@ -83,6 +83,14 @@ def test_large_clusters_are_searched_in_chunks(monkeypatch, spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in components(rows, 3, 90).items()}
 
 
+def test_candidates_need_no_table_of_segments(spark, monkeypatch):
+    # Such a table grows with the texts, so it may neither go to all tasks nor make them segment all texts again.
+    monkeypatch.setattr(jaccard, "small", lambda df, label: pytest.fail(f"{label} is written apart"))
+    rows = [(1, LONG), (2, f"{LONG} end"), (3, _passage(2, 300)), (4, "one")]
+    pairs = jaccard.candidates(spark.createDataFrame(rows, "doc bigint, text string"), jaccard.Similarity())
+    assert [tuple(r) for r in pairs.collect()] == [(2, 1)]
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(5)
     values = np.vstack([rng.integers(-30, 30, (200, 12)), np.ones((40, 12), int)])
