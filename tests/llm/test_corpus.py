@@ -398,3 +398,10 @@ def test_empty_tables(empty, tokenizer_dir):
     vectors = empty.selectExpr("doc_id AS vec_id", "array(doc_id) AS vector")
     assert topk.top_k(vectors, vectors, 3).count() == 0
     assert url_filter.judge_urls(empty.withColumn("url", F.col("text")), ["doc_id"]).count() == 0
+
+
+def test_a_few_documents_that_go_on_alike_all_meet(spark):
+    rows = [(i, 1, 0, 0, 9) for i in range(4)] + [(i, 2, 0, 0, 9) for i in range(10, 10 + substrings.FEW + 1)]
+    met = substrings.continued_windows(spark.createDataFrame(rows, "doc bigint, key bigint, at int, start int, stop int")).collect()
+    assert {(r.doc, r.first) for r in met if not r.goes_on} == {(i, j) for i in range(4) for j in range(i)}
+    assert {(r.doc, r.first) for r in met if r.goes_on} == {(i, 10) for i in range(11, 10 + substrings.FEW + 1)}
