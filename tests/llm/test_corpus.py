@@ -323,6 +323,18 @@ def test_packing_does_not_shuffle_token_ids(spark):
         assert offset + n <= 64
 
 
+def test_packing_gives_python_no_counts_of_whole_tasks(spark):
+    rows = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 9 + 1).alias("length"))
+    left, inputs = [packing.pack_pieces(rows, capacity=16)._jdf.queryExecution().optimizedPlan()], []
+    while left:
+        node = left.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        inputs += [c.schema().simpleString() for c in children if re.search("Python|Arrow", node.nodeName())]
+        left += children
+    assert inputs
+    assert not [i for i in inputs if "map<" in i]
+
+
 def test_similar_passages_are_found_beside_loosely_shared_text():
     words = _passage(31, 160).split()
     # Made-up edits: two in the first 100 words, then every eighth word.
